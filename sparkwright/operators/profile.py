@@ -110,13 +110,13 @@ def _pearson(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
     return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
-def correlation_pairs(df: DataFrame, cols: Sequence[str], ordered: bool = True) -> DataFrame:
-    """Pearson correlation of every column pair, each over rows where both values are present.
+def pairwise_comoments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column pair (i, j): rows with both present and their shifted sums and cross-products.
 
     Each partition sums masked cross-products of its rows (k x k co-moment matrices, NumPy on
     Arrow batches) and emits them as k^2 long rows; a grouped sum combines the partitions.
     Values are shifted by their column means first so the sums do not lose precision.
-    Returns (col_a, col_b, n, r) with r NULL when n < 2 or either side is constant on the pair's rows.
+    Returns (i, j, n, sa, sb, saa, sbb, sab) over rows where columns i and j are both non-NULL.
     """
     import numpy as np
     import pandas as pd
@@ -147,9 +147,31 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str], ordered: bool = True)
         })
 
     schema = "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double"
-    sums = data.mapInPandas(comoments, schema).groupBy("i", "j").agg(
+    return data.mapInPandas(comoments, schema).groupBy("i", "j").agg(
         *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")]
     )
+
+
+def covariance_matrix(df: DataFrame, cols: Sequence[str]):
+    """Sample covariance (divisor n - 1) of every column pair over rows where both are present, as a NumPy array."""
+    import numpy as np
+
+    k = len(cols)
+    cov = np.zeros((k, k))
+    for r in pairwise_comoments(df, cols).collect():
+        if r["n"] > 1:
+            cov[r["i"], r["j"]] = (r["sab"] - r["sa"] * r["sb"] / r["n"]) / (r["n"] - 1)
+    return cov
+
+
+def correlation_pairs(df: DataFrame, cols: Sequence[str], ordered: bool = True) -> DataFrame:
+    """Pearson correlation of every column pair, each over rows where both values are present.
+
+    Built on :func:`pairwise_comoments`. Returns (col_a, col_b, n, r) with r NULL when n < 2
+    or either side is constant on the pair's rows.
+    """
+    cols = list(cols)
+    sums = pairwise_comoments(df, cols)
     if not ordered:
         sums = sums.where(F.col("i") <= F.col("j"))
     n = F.col("n")
