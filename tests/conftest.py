@@ -21,10 +21,8 @@ def spark():
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="sparkwright-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sparkwright-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
