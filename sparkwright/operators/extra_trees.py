@@ -1,0 +1,102 @@
+"""Extremely randomised trees (random split thresholds, no bootstrap), grown level by level.
+
+All trees grow together. Per level: one aggregate gives every open node's size, class
+count and feature ranges; the driver draws candidate (feature, threshold) pairs per node
+(seeded); one more aggregate gives the class counts left of each candidate; the best Gini
+split per node is kept and rows move to child nodes. The driver only ever holds per-node
+numbers. Returns the Gini importance per feature (per-tree normalised, then averaged).
+"""
+
+from __future__ import annotations
+
+import math
+import random
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkwright.session import shared_dir
+
+
+def _gini(n: float, pos: float) -> float:
+    if n <= 0:
+        return 0.0
+    p = pos / n
+    return 1.0 - p * p - (1 - p) * (1 - p)
+
+
+def extra_trees_importance(
+    df: DataFrame, features: Sequence[str], label: str, n_trees: int = 100, max_features: int | None = None,
+    max_depth: int = 30, seed: int = 0,
+) -> dict[str, float]:
+    """Gini importances of ``features`` (0/1 ``label``) in an extremely randomised forest."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    features = list(features)
+    k = len(features)
+    m = max_features or max(1, int(math.sqrt(k)))
+    rng = random.Random(seed)
+    rows = df.select(F.array(*[F.col(f).cast("double") for f in features]).alias("x"), F.col(label).cast("double").alias("y"))
+    rows = rows.select(F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"), F.lit(1).cast("long").alias("node"), "x", "y")
+    rows = rows.repartition("tree").checkpoint()
+    totals: dict[int, float] = {}
+    imp = np.zeros((n_trees, k))
+    for depth in range(max_depth):
+        stats = rows.groupBy("tree", "node").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos"),
+            *[F.min(F.col("x")[i]).alias(f"lo{i}") for i in range(k)],
+            *[F.max(F.col("x")[i]).alias(f"hi{i}") for i in range(k)],
+        ).collect()
+        if depth == 0:
+            totals = {r["tree"]: float(r["n"]) for r in stats}
+        cands = []
+        node_info = {}
+        for r in sorted(stats, key=lambda r: (r["tree"], r["node"])):
+            n, pos = float(r["n"]), float(r["pos"])
+            if n < 2 or pos in (0.0, n):
+                continue
+            usable = [i for i in range(k) if r[f"hi{i}"] > r[f"lo{i}"]]
+            if not usable:
+                continue
+            picked = rng.sample(usable, min(m, len(usable)))
+            node_info[(r["tree"], r["node"])] = (n, pos)
+            for c, i in enumerate(picked):
+                thr = rng.uniform(r[f"lo{i}"], r[f"hi{i}"])
+                cands.append((r["tree"], r["node"], c, i, thr))
+        if not cands:
+            break
+        cand_df = spark.createDataFrame(cands, "tree int, node long, cand int, feat int, thr double")
+        left = rows.join(cand_df, ["tree", "node"]).where(F.element_at(F.col("x"), F.col("feat") + 1) <= F.col("thr")).groupBy(
+            "tree", "node", "cand").agg(F.count(F.lit(1)).alias("nl"), F.sum("y").alias("pl")).collect()
+        left_map = {(r["tree"], r["node"], r["cand"]): (float(r["nl"]), float(r["pl"])) for r in left}
+        best: dict[tuple, tuple] = {}
+        for tree, node, c, i, thr in cands:
+            n, pos = node_info[(tree, node)]
+            nl, pl = left_map.get((tree, node, c), (0.0, 0.0))
+            nr, pr = n - nl, pos - pl
+            decrease = _gini(n, pos) - (nl / n) * _gini(nl, pl) - (nr / n) * _gini(nr, pr)
+            key = (tree, node)
+            if key not in best or decrease > best[key][0]:
+                best[key] = (decrease, i, thr, nl, nr)
+        splits = []
+        for (tree, node), (decrease, i, thr, nl, nr) in best.items():
+            n, _ = node_info[(tree, node)]
+            imp[tree, i] += (n / totals[tree]) * max(decrease, 0.0)
+            if nl > 0 and nr > 0:
+                splits.append((tree, node, i, thr))
+        if not splits:
+            break
+        split_df = spark.createDataFrame(splits, "tree int, node long, feat int, thr double")
+        rows = rows.join(F.broadcast(split_df), ["tree", "node"]).select(
+            "tree",
+            (F.col("node") * 2 + F.when(F.element_at(F.col("x"), F.col("feat") + 1) <= F.col("thr"), 0).otherwise(1)).alias("node"),
+            "x", "y",
+        ).checkpoint()
+    per_tree = imp.sum(axis=1, keepdims=True)
+    norm = np.divide(imp, per_tree, out=np.zeros_like(imp), where=per_tree > 0)
+    avg = norm.mean(axis=0)
+    total = avg.sum()
+    avg = avg / total if total > 0 else avg
+    return {f: float(v) for f, v in zip(features, avg)}

@@ -361,3 +361,45 @@ t AS (SELECT column_name, column_index::INTEGER AS ordinal,
       FROM duckdb_columns() WHERE table_name = 'search_log_train')
 SELECT ordinal, column_name, column_type, non_null, row_count FROM t JOIN c USING (column_name)
 """
+
+
+def search_log_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploratory report on the training log as (section, item, value) rows.
+
+    Sections: size (rows, searches, hotels, hotels under the price cap, bookings and clicks),
+    bookings_per_search (searches per booking count), review_score (consistency and wholly
+    missing scores), undersampling (rows and searches kept by keeping booked searches only),
+    booking_correlation (the five columns most correlated with booking) and
+    booked_by_visitor_country (the five largest origins of bookings).
+    """
+    train = read_search_log(spark, data_dir, "train")
+    size = train.agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("srch_id").alias("searches"),
+        F.countDistinct("prop_id").alias("hotels"),
+        F.countDistinct(F.when(F.col("price_usd") < PRICE_CAP, F.col("prop_id"))).alias("hotels_under_price_cap"),
+        F.sum("booking_bool").alias("bookings"), F.sum("click_bool").alias("clicks"),
+    )
+    parts = [size.select(F.lit("size").alias("section"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value"))
+        for c in ("rows", "searches", "hotels", "hotels_under_price_cap", "bookings", "clicks")])))]
+    per = bookings_per_search_check(spark, data_dir)
+    parts.append(per.select(F.lit("bookings_per_search").alias("section"), F.col("bookings").cast("string").alias("item"),
+                            F.col("n_searches").cast("double").alias("value")))
+    rs = review_score_consistency(spark, data_dir)
+    parts.append(rs.select(F.lit("review_score").alias("section"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value"))
+        for c in ("rows", "mismatch_rows", "hotels", "hotels_all_null_review", "hotels_all_null_location2")]))))
+    kept = booked_searches_only(spark, data_dir).agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("srch_id").alias("searches"))
+    parts.append(kept.select(F.lit("undersampling").alias("section"), F.inline(F.array(
+        F.struct(F.lit("rows").alias("item"), F.col("rows").cast("double").alias("value")),
+        F.struct(F.lit("searches").alias("item"), F.col("searches").cast("double").alias("value"))))))
+    corr = booking_correlation_ranking(spark, data_dir).where(F.col("rank") <= 5)
+    parts.append(corr.select(F.lit("booking_correlation").alias("section"), F.col("column_name").alias("item"), F.col("r").alias("value")))
+    origins = booking_country_counts(spark, data_dir).where(F.col("view") == "booked_by_visitor_country")
+    top = origins.orderBy(F.col("n").desc(), F.col("country_id")).limit(5)
+    parts.append(top.select(F.lit("booked_by_visitor_country").alias("section"), F.col("country_id").cast("string").alias("item"),
+                            F.col("n").cast("double").alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

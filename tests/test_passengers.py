@@ -92,3 +92,13 @@ def test_survival_job_one_row_per_holdout_and_quality(spark, sf_dir):
     assert out.where(~F.col("Survived").isin(0, 1)).count() == 0
     acc, majority = ps.holdout_quality(spark, sf_dir)
     assert acc > majority + 0.05
+
+
+def test_feature_importance_laws(spark, sf_dir):
+    out = ps.passenger_feature_importance(spark, sf_dir).collect()
+    for model in ("random_forest", "extra_trees"):
+        rows = [r for r in out if r["model"] == model]
+        assert len(rows) == 5
+        assert abs(sum(r["importance"] for r in rows) - 1) < 1e-9
+        assert all(0 <= r["importance"] <= 1 for r in rows)
+        assert [r for r in rows if r["rank"] == 1][0]["feature"] == "Sex"

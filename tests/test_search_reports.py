@@ -36,3 +36,12 @@ PROFILE_CASES = [
 @pytest.mark.parametrize("fn,sql", PROFILE_CASES, ids=[c[0].__name__ for c in PROFILE_CASES])
 def test_profiles_match_sql(spark, sf_dir, fn, sql):
     rows_equal(fn(spark, sf_dir), sf_dir, sql, digits=5)
+
+
+def test_exploration_report(spark, sf_dir):
+    out = sr.search_log_exploration(spark, sf_dir).collect()
+    sections = {r["section"] for r in out}
+    assert {"size", "bookings_per_search", "review_score", "undersampling", "booking_correlation"} <= sections
+    size = {r["item"]: r["value"] for r in out if r["section"] == "size"}
+    per = sum(r["value"] for r in out if r["section"] == "bookings_per_search")
+    assert per == size["searches"]
