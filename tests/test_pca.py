@@ -7,7 +7,7 @@ from sparkwright.plans.search_features import DENSE_COLUMNS
 from tests.sqlcheck import duck
 
 
-def _reference(sf_dir):
+def _numpy_pca(sf_dir):
     _, rows = duck(sf_dir, "SELECT " + ", ".join(f"{c}::DOUBLE" for c in DENSE_COLUMNS) + " FROM search_log_train")
     x = np.array(rows, dtype=float)
     j = DENSE_COLUMNS.index("prop_review_score")
@@ -19,7 +19,7 @@ def _reference(sf_dir):
 
 
 def test_eigenvalues_match_numpy(spark, sf_dir):
-    _, ref = _reference(sf_dir)
+    _, ref = _numpy_pca(sf_dir)
     got = sorted(search_pca.search_log_pca_job(spark, sf_dir).collect(), key=lambda r: r["component"])
     assert np.allclose([r["eigenvalue"] for r in got], ref, rtol=1e-7, atol=1e-9)
     assert abs(got[-1]["cumulative_ratio"] - 1) < 1e-9
@@ -27,7 +27,7 @@ def test_eigenvalues_match_numpy(spark, sf_dir):
 
 def test_scores_are_uncorrelated_with_eigenvalue_variance(spark, sf_dir):
     s = np.array([r["scores"] for r in search_pca.search_pca_scores(spark, sf_dir).collect()])
-    _, ref = _reference(sf_dir)
+    _, ref = _numpy_pca(sf_dir)
     cov = np.cov(s, rowvar=False)
     assert np.allclose(np.diag(cov), ref, rtol=1e-6, atol=1e-8)
     off = cov - np.diag(np.diag(cov))

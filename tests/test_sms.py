@@ -28,7 +28,7 @@ def test_matches_sql(spark, data_root, fn, sql, folder):
     rows_equal(fn(spark, d), d, sql)
 
 
-def _reference_normalize(s):
+def _expected_normalize(s):
     keep = []
     for ch in s.lower():
         cat = unicodedata.category(ch)
@@ -42,7 +42,7 @@ def test_normalize_unicode(spark, sf_dir):
     texts = ["Hello, Wörld! 你好 😀_x", "Ça va?\tOui… NON", "&lt;#&gt; x_y-z 123", "été", ""]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(normalize_text("t")).collect()]
-    assert got == [_reference_normalize(t) for t in texts]
+    assert got == [_expected_normalize(t) for t in texts]
     twice = [r[0] for r in df.select(normalize_text(normalize_text("t"))).collect()]
     assert twice == got
 
