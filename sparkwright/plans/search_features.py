@@ -52,7 +52,8 @@ FROM (SELECT srch_id, prop_id, MIN(price_usd) AS price_usd FROM search_log_train
 def search_price_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-based price rank of each hotel within its search (lowest price of a repeated pair)."""
     train = read_search_log(spark, data_dir, "train").select("srch_id", "prop_id", "price_usd")
-    pairs = train.groupBy("srch_id", "prop_id").agg(F.min("price_usd").alias("price_usd"))
+    # One shuffle by search serves both the per-pair minimum and the per-search ranking window.
+    pairs = train.repartition("srch_id").groupBy("srch_id", "prop_id").agg(F.min("price_usd").alias("price_usd"))
     ranked = rank_in_group(pairs, "srch_id", [F.col("price_usd").asc(), F.col("prop_id").asc()], "price_order", True)
     return ranked.select("srch_id", "prop_id", "price_usd", F.col("price_order").cast("int"))
 

@@ -61,7 +61,8 @@ def hotel_conversion_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's hotels ranked by the hotel's overall booking rate (best converters first)."""
     rows = priced_rows(read_search_log(spark, data_dir, "train").select("srch_id", "prop_id", "booking_bool", "price_usd"))
     rates = item_popularity(rows, "prop_id", "booking_bool").select("prop_id", "booking_rate")
-    pairs = rows.select("srch_id", "prop_id").distinct()
+    # One shuffle by search serves both the de-duplication and the per-search ranking window.
+    pairs = rows.select("srch_id", "prop_id").repartition("srch_id").distinct()
     ranked = rank_in_group(
         pairs.join(rates, "prop_id"), "srch_id", [F.col("booking_rate").desc(), F.col("prop_id").asc()]
     )
