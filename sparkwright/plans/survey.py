@@ -386,19 +386,44 @@ CODE_FEATURES = ("programme_code", "chocolate_code", "good_day_1_code", "good_da
 
 
 def model_features(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The numeric feature table for the stress models, with the rows each model may use."""
-    stress = stress_table(df.select("response_id", "stress"))
-    answers = answer_codes_table(df)
-    born = df.select("response_id", age_in_years(parse_dotted_date("birthday"), as_of).cast("double").alias("_age"))
-    med_age = exact_median(born, "_age")
-    age_fill = F.bround(F.lit(med_age).cast("double"), 0) if med_age is not None else F.lit(None).cast("double")
-    born = born.select("response_id", F.coalesce("_age", age_fill).alias("age"))
-    rnd = random_number_table(df).select("response_id", "random_number")
-    bed = df.select("response_id", bedtime_hour("bedtime").alias("bedtime_hour"))
+    """The numeric feature table for the stress models, with the rows each model may use.
+
+    The fill statistics (medians of stress, money, age and the random number, and the count
+    of random numbers) come from one keyed exact-quantile pass over a long table.
+    """
+    from sparkwright.operators.clean import order_statistic
+
+    money0 = F.when(F.trim("money") == "-", F.lit(0.0)).otherwise(parse_decimal("money"))
+    base = df.select(
+        "response_id", stress_value().alias("_stress"), money0.alias("_money0"),
+        age_in_years(parse_dotted_date("birthday"), as_of).cast("double").alias("_age"),
+        parse_decimal("random_number").alias("_rnd"), bedtime_hour("bedtime").alias("bedtime_hour"),
+        *[recode(c, m).alias(c) for c, m in ANSWER_CODES.items()], parse_decimal("neighbours").alias("neighbours"),
+    ).cache()
+    long = base.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.col(col).alias("value"))
+        for name, col in (("stress", "_stress"), ("money", "_money0"), ("age", "_age"), ("random", "_rnd"))
+    ])))
+    fits = {r["name"]: r for r in exact_quantiles(long, "value", [0.5], ["name"], ["median"]).collect()}
+
+    def med(name):
+        return fits[name]["median"] if name in fits else None
+
+    def lit(v):
+        return F.lit(v).cast("double")
+
+    stress_filled = F.coalesce(F.col("_stress"), lit(med("stress")))
+    money_fill = F.bround(lit(med("money")), 0)
+    age_fill = F.bround(lit(med("age")), 0)
+    m = fits["random"]["n"] if "random" in fits else 0
+    threshold = order_statistic(base, "_rnd", int(0.9 * m)) if m else None
+    rnd = F.when(F.col("_rnd") > lit(threshold), lit(med("random"))).otherwise(F.col("_rnd"))
     codes = label_codes_table(df)
-    out = stress.select("response_id", F.col("stress_filled").alias("stress"), "stress_band")
-    for part in (answers, born, rnd, bed, codes):
-        out = out.join(part, "response_id")
+    out = base.select(
+        "response_id", stress_filled.alias("stress"), stress_band(stress_filled).alias("stress_band"),
+        *ANSWER_CODES.keys(), "neighbours", F.coalesce("_money0", money_fill).alias("money"),
+        F.coalesce("_age", age_fill).alias("age"), rnd.alias("random_number"), "bedtime_hour",
+    ).join(codes, "response_id")
     reg_ok = F.col("stress").isNotNull()
     for c in REGRESSION_FEATURES:
         reg_ok = reg_ok & F.col(c).isNotNull()
