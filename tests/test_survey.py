@@ -36,6 +36,7 @@ def test_matches_sql_on_odd_rows(spark, data_root, fn, sql):
 
 
 def test_hand_worked_fields(spark):
+    # Made-up answers covering each parsing rule.
     df = spark.createDataFrame(
         [("23:30", "03.04.1995", " 12 "), ("1:05", "12.25.1995", "1e2"), ("at 9:00", "1995.12.25", "x"),
          ("11pm", "soon", "-"), ("ab:00", "31.02.1995", "-3.5")],
