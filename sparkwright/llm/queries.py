@@ -8,8 +8,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import mixing, packing
+from sparkwright.llm import exact_dedup, mixing, packing, url_rules
 from sparkwright.llm.tables import documents, stored
+from sparkwright.sources.tables import read_table
+
+#: Hosts and paths with their verdicts.
+URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +31,16 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document's token ids lies in the training sequences, with a checksum of its ids."""
     pieces = packing.pack(packing.tokenized(documents(spark, data_dir), tokenizer_file()))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those with equal texts, and the digest of each text."""
+    found = exact_dedup.exact_duplicates(documents(spark, data_dir))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
