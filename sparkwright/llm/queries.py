@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import exact_dedup, mixing, packing, url_rules
+from sparkwright.llm import exact_dedup, mixing, near_dedup, packing, url_rules
 from sparkwright.llm.tables import documents, stored
 from sparkwright.sources.tables import read_table
 
@@ -44,3 +44,8 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles, and the one of each group that stays."""
+    return near_dedup.near_duplicates(documents(spark, data_dir))
