@@ -248,7 +248,7 @@ def _settled(documents: DataFrame, pairs: DataFrame, groups: DataFrame, text: st
     partners = pairs.select("a").union(pairs.select("b")).groupBy(F.col("a").alias("id")).count()
     hubs = large.join(partners, "id").groupBy("component", "blocks").agg(F.max_by("id", F.struct("count", "id")).alias("id"))
     hubs = stored(hubs, "hubs")
-    first = first.join(hubs.select("id"), "id", "anti").union(hubs.select("id", all_blocks, "id", F.lit(0)))
+    first = first.join(hubs.select("id"), "id", "anti").union(hubs.select("id", all_blocks.alias("block"), F.col("id").alias("label"), F.lit(0).alias("turn")))
     links = stored(confirmed_links(documents, first, text, row_id), "near-links")
     parts = large.join(components(links).withColumnRenamed("component", "part"), "id", "left")
     parts = stored(parts.withColumn("label", F.coalesce("part", "id")), "group-parts")
@@ -256,5 +256,5 @@ def _settled(documents: DataFrame, pairs: DataFrame, groups: DataFrame, text: st
     parts = parts.join(largest, "component")
     rest = parts.where("label <> main")
     open_groups = rest.select("component").distinct()
-    again = parts.where("label = main").join(open_groups, "component", "semi").select("id", own.alias("block"), "label", F.lit(1))
-    return links.union(confirmed_links(documents, rest.select("id", all_blocks.alias("block"), "label", F.lit(0)).union(again), text, row_id))
+    again = parts.where("label = main").join(open_groups, "component", "semi").select("id", own.alias("block"), "label", F.lit(1).alias("turn"))
+    return links.union(confirmed_links(documents, rest.select("id", all_blocks.alias("block"), "label", F.lit(0).alias("turn")).union(again), text, row_id))

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import exact_dedup, mixing, near_dedup, packing, url_rules
+from sparkwright.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, url_rules
 from sparkwright.llm.tables import documents, stored
 from sparkwright.sources.tables import read_table
 
@@ -49,3 +49,8 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their word shingles, and the one of each group that stays."""
     return near_dedup.near_duplicates(documents(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier line of the corpus."""
+    return line_dedup.without_repeated_lines(documents(spark, data_dir)).select("doc_id", "text", "dropped_lines")
