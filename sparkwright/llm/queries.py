@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, url_rules
+from sparkwright.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality, toxicity, url_rules
 from sparkwright.llm.tables import documents, stored
 from sparkwright.sources.tables import read_table
 
@@ -54,3 +54,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier line of the corpus."""
     return line_dedup.without_repeated_lines(documents(spark, data_dir)).select("doc_id", "text", "dropped_lines")
+
+
+def scored_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good text, and whether it is accepted."""
+    return quality.score_quality(documents(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def scored_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, by a chain of models trained on the labelled documents."""
+    texts = documents(spark, data_dir).select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    return toxicity.score_toxicity(texts, toxicity.fit_chain(texts.join(labels, "doc_id"))).drop("text")
