@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality, toxicity, url_rules
+from sparkwright.llm import exact_dedup, html_text, line_dedup, mixing, near_dedup, packing, quality, toxicity, url_rules
 from sparkwright.llm.tables import documents, stored
 from sparkwright.sources.tables import read_table
 
@@ -66,3 +66,8 @@ def scored_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = documents(spark, data_dir).select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     return toxicity.score_toxicity(texts, toxicity.fit_chain(texts.join(labels, "doc_id"))).drop("text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")

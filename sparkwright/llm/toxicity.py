@@ -16,12 +16,12 @@ from sparkwright.llm.linear import fit_logistic, predict
 from sparkwright.llm.words import Words, scan
 
 #: Labelled documents that the chain is trained on, about.
-TRAINING_ROWS = 10_000
+TRAINING_ROWS = 20_000
 #: Words that each model may look at: those that differ most between documents in and out of its category.
-MODEL_WORDS = 200
+MODEL_WORDS = 250
 FOLDS = 3
 #: Weight of the penalty that keeps the models to few words, and gradient steps.
-L1, STEPS = 1e-4, 400
+L1, STEPS = 3e-5, 400
 #: Labels say only whether a text is toxic. Words of everyday abuse tell which kind a toxic text is of.
 CATEGORIES = {
     "insult": ("idiot", "moron", "stupid", "loser", "clown", "fool", "dumb"),
