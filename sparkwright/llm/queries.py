@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import exact_dedup, html_text, line_dedup, mixing, near_dedup, packing, quality, toxicity, url_rules
+from sparkwright.llm import embeddings, exact_dedup, html_text, line_dedup, mixing, near_dedup, packing, quality, toxicity, url_rules
 from sparkwright.llm.tables import documents, stored
 from sparkwright.sources.tables import read_table
 
@@ -71,3 +71,8 @@ def scored_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vectors each embedding is linked with, and the one of each linked group that stays."""
+    return embeddings.near_vectors(read_table(spark, data_dir, "embeddings"))

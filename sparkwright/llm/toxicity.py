@@ -22,10 +22,15 @@ MODEL_WORDS = 250
 FOLDS = 3
 #: Weight of the penalty that keeps the models to few words, and gradient steps.
 L1, STEPS = 3e-5, 400
-#: Labels say only whether a text is toxic. Words of everyday abuse tell which kind a toxic text is of.
+#: Labels say only whether a text is toxic. Everyday abuse in four languages tells which kind a toxic text is of, and
+#: having any such word is a feature of its own, which matters where labels are few.
 CATEGORIES = {
-    "insult": ("idiot", "moron", "stupid", "loser", "clown", "fool", "dumb"),
-    "contempt": ("worthless", "pathetic", "scum", "trash", "disgusting", "garbage", "vermin"),
+    "insult": (
+        "idiot moron stupid loser clown fool dumb imbecile "
+        "dumm trottel versager dummkopf idiotisch crétin stupide imbécile débile idiota estúpido imbécil perdedor tonto").split(),
+    "contempt": (
+        "worthless pathetic scum trash disgusting garbage vermin "
+        "wertlos abschaum müll widerlich erbärmlich minable ordure dégoûtant pathétique nul basura escoria asqueroso patético inútil").split(),
 }
 _PUNCTUATION = string.punctuation
 
@@ -49,7 +54,16 @@ class Chain:
         hit = np.flatnonzero(self.words[at] == words.hash)
         x = np.zeros((len(words.bounds) - 1, len(self.words)), np.float32)
         x[np.searchsorted(words.bounds, hit, "right") - 1, at[hit]] = 1
-        return x
+        return with_abuse(x, self.words)
+
+
+def abuse(category: str) -> np.ndarray:
+    return next(scan(pa.array([" ".join(CATEGORIES[category])]))).hash
+
+
+def with_abuse(x: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Add for each category whether any of its words is there."""
+    return np.column_stack([x, *(x[:, np.isin(words, abuse(c))].max(1) for c in CATEGORIES)])
 
 
 def letters_only(text: str) -> Column:
@@ -93,10 +107,10 @@ def fit_chain(labelled: DataFrame, text: str = "text", toxic: str = "toxic", row
     if not len(y) or y.all() or not y.any():
         return None
     docs = [np.frombuffer(w, np.uint64) for w in sample["words"].to_pylist()]
-    seeds = [next(scan(pa.array([" ".join(words)]))).hash for words in CATEGORIES.values()]
+    seeds = [abuse(c) for c in CATEGORIES]
     labels = np.column_stack([*([bool(hit) and np.isin(s, d).any() for d, hit in zip(docs, y)] for s in seeds), y]).astype(float)
-    words = telling_words(docs, labels, MODEL_WORDS)
-    x = np.stack([np.isin(words, d) for d in docs]).astype(np.float32)
+    words = np.unique(np.concatenate([telling_words(docs, labels, MODEL_WORDS), *seeds]))
+    x = with_abuse(np.stack([np.isin(words, d) for d in docs]).astype(np.float32), words)
     fold, weights = np.arange(len(y)) % FOLDS, []
     for target in labels.T:
         weights.append(fit_logistic(x, target, L1, STEPS))
