@@ -1 +1,59 @@
-"""Prepare a training corpus from raw documents, one stored stage after another."""
+"""Prepare a training corpus from raw documents, one stored stage after another.
+
+Each stage takes (spark, docs, data_dir) and works on all documents that the stage before it kept.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparkwright.llm import line_dedup, mixing, near_dedup, packing, quality
+from sparkwright.llm.queries import tokenizer_file
+from sparkwright.llm.tables import documents, stored
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Leave out documents that the quality classifier rejects."""
+    return quality.score_quality(docs).where("accepted").select(docs.columns)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Leave out repeated lines, and documents of which nothing else is left."""
+    cleaned = line_dedup.without_repeated_lines(docs).where("dropped_lines = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "semi").select(docs.columns)
+
+
+def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Take each source's documents as often as its weight asks for; repeated documents become repeated rows."""
+    sizes = stored(docs.select("doc_id", "source", mixing.word_count("text").alias("size")), "sizes")
+    taken = mixing.mix_sources(sizes).where("copies > 0").select("doc_id", "copies")
+    return mixing.repeated(docs.join(taken, "doc_id")).select(docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids in training sequences, one row for each piece of a document."""
+    return packing.pack(packing.tokenized(docs, tokenizer_file()))
+
+
+STAGES = [
+    ("quality", keep_good),
+    ("line dedup", drop_repeated_lines),
+    ("near dedup", keep_one_of_each),
+    ("mix sources", mix),
+    ("pack", pack),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the documents, each stored before the next begins."""
+    docs = documents(spark, data_dir)
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    return docs
