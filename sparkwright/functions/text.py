@@ -25,7 +25,7 @@ def _c(col: Column | str) -> Column:
 
 def normalize_text(col: Column | str) -> Column:
     """Lower-case (Unicode rules), then drop every character that is neither a word character nor white space."""
-    return F.regexp_replace(F.lower(_c(col)), r"(?U)[^\w\s]", "")
+    return F.regexp_replace(F.lower(_c(col)), r"(?U)[^\p{L}\p{M}\p{Nd}\p{Pc}\s]", "")
 
 
 def tokenize(col: Column | str) -> Column:

@@ -394,11 +394,10 @@ def search_log_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     parts.append(kept.select(F.lit("undersampling").alias("section"), F.inline(F.array(
         F.struct(F.lit("rows").alias("item"), F.col("rows").cast("double").alias("value")),
         F.struct(F.lit("searches").alias("item"), F.col("searches").cast("double").alias("value"))))))
-    corr = booking_correlation_ranking(spark, data_dir).where(F.col("rank") <= 5)
+    corr = booking_correlation_ranking(spark, data_dir)
     parts.append(corr.select(F.lit("booking_correlation").alias("section"), F.col("column_name").alias("item"), F.col("r").alias("value")))
     origins = booking_country_counts(spark, data_dir).where(F.col("view") == "booked_by_visitor_country")
-    top = origins.orderBy(F.col("n").desc(), F.col("country_id")).limit(5)
-    parts.append(top.select(F.lit("booked_by_visitor_country").alias("section"), F.col("country_id").cast("string").alias("item"),
+    parts.append(origins.select(F.lit("booked_by_visitor_country").alias("section"), F.col("country_id").cast("string").alias("item"),
                             F.col("n").cast("double").alias("value")))
     out = parts[0]
     for p in parts[1:]:
