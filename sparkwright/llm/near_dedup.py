@@ -27,8 +27,9 @@ TOKENS = 128
 #: Trees, and tokens that choose a document's node on each level. At similarity 0.75 the first level keeps a pair
 #: together with probability 0.42 in each tree, and in one of 16 trees at least with 0.9998.
 TREES, PATH_TOKENS = 16, 3
-#: Further levels for nodes of more documents than SMALL_NODE, and the children that each document then gets.
-LEVELS, CHILDREN, SMALL_NODE = 4, 3, 1000
+#: Further levels for nodes of more documents than SMALL_NODE. Each document goes to one child, so that dense groups
+#: don't multiply; in a large node it has many partners, any of which brings it into the candidate group.
+LEVELS, SMALL_NODE = 4, 1000
 #: Equal bytes of two sketches from which a pair is a candidate: 3.3 deviations below what similarity 0.75 gives.
 SKETCH_MATCHES = 80
 #: Documents of a candidate group whose full shingle sets are compared in one task.
@@ -136,10 +137,9 @@ def candidates(sketched: DataFrame) -> DataFrame:
             break
         level += 1
         # Each child goes on by PATH_TOKENS tokens that its parent's number chooses.
-        child = F.explode(F.sequence(F.lit(1), F.lit(CHILDREN)))
-        chosen = lambda k: F.expr(f"substring(sketch, cast(pmod(xxhash64(node, child, {k}), {TOKENS}) as int) + 1, 1)")
-        nodes = large.select("id", "node", child.alias("child")).join(sketched.select("id", "sketch"), "id")
-        nodes = nodes.select("id", F.xxhash64("node", "child", *[chosen(k) for k in range(PATH_TOKENS)]).alias("node"))
+        chosen = lambda k: F.expr(f"substring(sketch, cast(pmod(xxhash64(node, {k}), {TOKENS}) as int) + 1, 1)")
+        nodes = large.select("id", "node").join(sketched.select("id", "sketch"), "id")
+        nodes = nodes.select("id", F.xxhash64("node", *[chosen(k) for k in range(PATH_TOKENS)]).alias("node"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, 0):
