@@ -7,7 +7,7 @@ import re
 import numpy as np
 
 #: Distinct words, and distinct pieces of words, that a worker remembers before it starts anew; this bounds its memory.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 #: Control characters that Python takes for white space and tokenizers don't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 

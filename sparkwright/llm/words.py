@@ -14,7 +14,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Bytes of text scanned at once; only a longer single document makes larger arrays.
-SCAN_BYTES = 1 << 20
+SCAN_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _WHITE = np.zeros(256, bool)
