@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ from sparkwright.operators.features import (
 from sparkwright.operators.ordering import with_running_total
 from sparkwright.operators.profile import correlation_with
 from sparkwright.operators.sampling import hot_deck_fill, sample_exact
-from sparkwright.plans.search_reports import priced_rows
+from sparkwright.plans.search_reports import PRICE_CAP, priced_rows
 from sparkwright.session import run_dir
 from sparkwright.sources.tables import OUTCOME_COLUMNS, SEARCH_LOG_TRAIN_SCHEMA, read_search_log
 
@@ -164,6 +164,85 @@ def hotel_monthly_counts_job(spark: SparkSession, data_dir: str, out_dir: str |
     return written.select("split", "srch_id", "prop_id", "year", "month", "monthly_count")
 
 
+HOTEL_POPULARITY_BEFORE_SEARCH_SQL = """
+WITH l AS (SELECT 'train' AS split, srch_id, prop_id, date_time FROM search_log_train
+           UNION ALL SELECT 'test', srch_id, prop_id, date_time FROM search_log_test),
+h AS (SELECT prop_id, date_time, booking_bool FROM search_log_train WHERE price_usd < 1000),
+m AS (SELECT d.prop_id, d.date_time, COUNT(h.prop_id) AS n, COALESCE(SUM(h.booking_bool), 0)::BIGINT AS b
+      FROM (SELECT DISTINCT prop_id, date_time FROM l) d LEFT JOIN h ON h.prop_id = d.prop_id AND h.date_time < d.date_time GROUP BY ALL)
+SELECT split, srch_id, prop_id, date_time, n AS prior_impressions, b AS prior_bookings,
+       CASE WHEN n > 0 THEN b / n END AS prior_booking_rate
+FROM l JOIN m USING (prop_id, date_time)
+"""
+
+
+def hotel_popularity_before_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row of both logs with its hotel's impressions and bookings at strictly earlier moments.
+
+    The history is the training log's rows priced under 1000. Rows are first summed per hotel and moment; totals run
+    over the moments of one day and over a hotel's days, so no task holds all rows of a popular hotel.
+    """
+    columns = ["srch_id", "prop_id", "date_time"]
+    train = read_search_log(spark, data_dir, "train")
+    test = read_search_log(spark, data_dir, "test").select(F.lit("test").alias("split"), *columns)
+    counts = F.when(F.col("price_usd") < PRICE_CAP, F.lit(1)).otherwise(F.lit(0))
+    history = train.select("prop_id", "date_time", counts.alias("n"), (counts * F.coalesce("booking_bool", F.lit(0))).alias("b"))
+    shown = history.unionByName(test.select("prop_id", "date_time", F.lit(0).alias("n"), F.lit(0).alias("b")))
+    moments = shown.groupBy("prop_id", "date_time").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
+    moments = moments.withColumn("day", F.to_date("date_time"))
+    days = moments.groupBy("prop_id", "day").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
+
+    def before(name: str, window) -> "F.Column":
+        return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    by_day = Window.partitionBy("prop_id").orderBy("day")
+    in_day = Window.partitionBy("prop_id", "day").orderBy("date_time")
+    days = days.select("prop_id", "day", before("n", by_day).alias("days_n"), before("b", by_day).alias("days_b"))
+    prior = moments.select("prop_id", "day", "date_time", before("n", in_day).alias("n"), before("b", in_day).alias("b")).join(
+        days, ["prop_id", "day"]).select("prop_id", "date_time", (F.col("days_n") + F.col("n")).alias("prior_impressions"),
+                                         (F.col("days_b") + F.col("b")).alias("prior_bookings"))
+    rows = train.select(F.lit("train").alias("split"), *columns).unionByName(test)
+    return rows.join(prior, ["prop_id", "date_time"]).select(
+        "split", *columns, "prior_impressions", "prior_bookings",
+        F.try_divide("prior_bookings", "prior_impressions").alias("prior_booking_rate"))
+
+
+SEARCH_LOG_CLEAN_JOB_SQL = """
+WITH d AS (SELECT *, COUNT(*) AS copies FROM search_log_train GROUP BY ALL),
+s AS (SELECT srch_id FROM d WHERE booking_bool = 1 GROUP BY srch_id HAVING COUNT(*) > 1)
+SELECT *, CASE WHEN srch_id IN (FROM s) THEN 'several bookings' WHEN price_usd < 1000 THEN NULL ELSE 'price' END AS reason FROM d
+"""
+
+
+def search_log_clean_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge re-delivered rows of the training log, and set aside price outliers and searches with several bookings.
+
+    Writes the tables clean, set_aside (with the reason of each row) and report (rows read, copies dropped, clean rows
+    and rows per reason) below ``out_dir``. Returns the rows of both tables; clean rows have no reason.
+    """
+    out_dir = out_dir or run_dir(spark, "search_log_clean")
+    train = read_search_log(spark, data_dir, "train")
+    merged_path = os.path.join(out_dir, "merged")
+    train.groupBy(*train.columns).agg(F.count(F.lit(1)).alias("copies")).write.parquet(merged_path)
+    merged = spark.read.parquet(merged_path)
+    several = merged.where("booking_bool = 1").groupBy("srch_id").count().where("count > 1").select("srch_id", F.lit(True).alias("several"))
+    reason = F.when(F.col("several"), "several bookings").when(F.col("price_usd") < PRICE_CAP, None).otherwise("price")
+    marked = merged.join(several, "srch_id", "left").select(*merged.columns, reason.alias("reason"))
+    paths = {name: os.path.join(out_dir, name) for name in ("clean", "set_aside", "report")}
+    marked.where("reason is null").drop("reason").write.parquet(paths["clean"])
+    marked.where("reason is not null").write.parquet(paths["set_aside"])
+    clean, aside = spark.read.parquet(paths["clean"]), spark.read.parquet(paths["set_aside"])
+    out = clean.withColumn("reason", F.lit(None).cast("string")).unionByName(aside)
+    per_reason = {r["reason"]: r for r in out.groupBy("reason").agg(F.count(F.lit(1)).alias("n"), F.sum("copies").alias("copies")).collect()}
+    read = sum(r["copies"] for r in per_reason.values())
+    report = [("rows read", read), ("copies dropped", read - sum(r["n"] for r in per_reason.values())),
+              *[(f"set aside: {name}" if name else "clean", r["n"]) for name, r in per_reason.items()]]
+    for item, n in report:
+        log.info("search_log_clean_job: %s: %d", item, n)
+    spark.createDataFrame(report, "item string, n long").coalesce(1).write.parquet(paths["report"])
+    return out
+
+
 def search_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load both raw logs with the declared schema into one table partitioned by ``split``.
 

@@ -219,6 +219,27 @@ def review_score_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- display-order quality ---------------------------------------------------------------------
 
+SEARCH_POSITION_BIAS_SQL = """
+SELECT random_bool, position, COUNT(*) AS impressions, SUM(click_bool)::BIGINT AS clicks, SUM(booking_bool)::BIGINT AS bookings,
+       SUM(click_bool) / COUNT(*) AS click_rate, SUM(booking_bool) / COUNT(*) AS booking_rate
+FROM search_log_train WHERE price_usd < 1000 GROUP BY random_bool, position
+"""
+
+
+def search_position_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click and booking rates per shown position, for searches in random order and in ranked order.
+
+    In random order, hotels of all qualities take every position, so the rates there show what the position itself brings.
+    """
+    train = read_search_log(spark, data_dir, "train").select("random_bool", "position", "click_bool", "booking_bool", "price_usd")
+    shown = priced_rows(train).groupBy("random_bool", "position").agg(
+        F.count(F.lit(1)).alias("impressions"), F.sum("click_bool").cast("long").alias("clicks"),
+        F.sum("booking_bool").cast("long").alias("bookings"),
+    )
+    return shown.withColumn("click_rate", F.col("clicks") / F.col("impressions")).withColumn(
+        "booking_rate", F.col("bookings") / F.col("impressions"))
+
+
 SEARCH_POSITION_NDCG_SQL = """
 WITH r AS (SELECT srch_id, click_bool, booking_bool,
                   ROW_NUMBER() OVER (PARTITION BY srch_id ORDER BY position, prop_id) AS rk

@@ -16,6 +16,7 @@ CASES = [
     (sr.search_group_split, sr.SEARCH_GROUP_SPLIT_SQL),
     (sr.review_score_consistency, sr.REVIEW_SCORE_CONSISTENCY_SQL),
     (sr.search_position_ndcg, sr.SEARCH_POSITION_NDCG_SQL),
+    (sr.search_position_bias, sr.SEARCH_POSITION_BIAS_SQL),
 ]
 
 
