@@ -102,3 +102,11 @@ def test_feature_importance_laws(spark, sf_dir):
         assert abs(sum(r["importance"] for r in rows) - 1) < 1e-9
         assert all(0 <= r["importance"] <= 1 for r in rows)
         assert [r for r in rows if r["rank"] == 1][0]["feature"] == "Sex"
+
+
+def test_forest_cross_validation_beats_majority(spark, sf_dir):
+    out = ps.passenger_forest_cross_validate(spark, sf_dir).collect()
+    rows = ps.model_rows(ps.read_passengers(spark, sf_dir)).select("Survived").toPandas()["Survived"]
+    assert [r["fold"] for r in out] == list(range(1, 11)) and sum(r["n_test"] for r in out) == len(rows)
+    assert abs(np.mean([r["test_accuracy"] for r in out]) - out[0]["mean_test_accuracy"]) < 1e-12
+    assert out[0]["mean_test_accuracy"] > max(rows.mean(), 1 - rows.mean()) + 0.05
