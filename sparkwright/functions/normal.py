@@ -1,4 +1,4 @@
-"""Standard normal CDF and quantile function as vectorised (Arrow-batched) column functions.
+"""Logarithm of the standard normal tail, and the quantile function, as vectorised (Arrow-batched) column functions.
 
 Spark has no erf or inverse normal CDF built in. These run per Arrow batch with the
 standard library's exact implementations (erfc, and Wichura's algorithm behind
@@ -19,20 +19,18 @@ _STD = NormalDist()
 _erfc = np.vectorize(math.erfc, otypes=[float])
 
 
-@pandas_udf(DoubleType())
-def normal_cdf(z: pd.Series) -> pd.Series:
-    """Phi(z) = erfc(-z / sqrt 2) / 2, accurate in both tails."""
-    v = z.to_numpy(dtype=float, na_value=np.nan)
-    out = 0.5 * _erfc(-v / math.sqrt(2.0))
-    return pd.Series(np.where(np.isnan(v), np.nan, out))
+#: Deviations from which the upper tail's logarithm comes from its series; erfc gets too small for a double soon after.
+FAR_TAIL = 30.0
 
 
 @pandas_udf(DoubleType())
-def normal_sf(z: pd.Series) -> pd.Series:
-    """1 - Phi(z) = erfc(z / sqrt 2) / 2, without cancellation in the upper tail."""
+def normal_log_sf(z: pd.Series) -> pd.Series:
+    """ln(1 - Phi(z)), finite however far out z lies; ln Phi(z) is the value at -z."""
     v = z.to_numpy(dtype=float, na_value=np.nan)
-    out = 0.5 * _erfc(v / math.sqrt(2.0))
-    return pd.Series(np.where(np.isnan(v), np.nan, out))
+    near = np.log(0.5 * _erfc(np.minimum(v, FAR_TAIL) / math.sqrt(2.0)))
+    far = np.maximum(v, FAR_TAIL)
+    series = -far * far / 2 - np.log(far * math.sqrt(2 * math.pi)) + np.log1p(-(far**-2.0) + 3 * far**-4.0 - 15 * far**-6.0)
+    return pd.Series(np.where(v > FAR_TAIL, series, near))
 
 
 @pandas_udf(DoubleType())

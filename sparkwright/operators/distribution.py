@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwright.functions.normal import normal_cdf, normal_quantile, normal_sf
+from sparkwright.functions.normal import normal_log_sf, normal_quantile
 from sparkwright.operators.ordering import exact_quantiles, with_position
 
 SQRT_2PI = math.sqrt(2 * math.pi)
@@ -119,7 +119,7 @@ def anderson_darling(df: DataFrame, value: str) -> DataFrame:
     st = ranked.agg(F.avg("v").alias("m"), F.stddev_samp("v").alias("s")).first()
     z = (F.col("v") - F.lit(st["m"])) / F.lit(st["s"])
     i = F.col("i")
-    term = (2 * i - 1) * F.log(normal_cdf(z)) + (2 * (F.lit(n) - i) + 1) * F.log(normal_sf(z))
+    term = (2 * i - 1) * normal_log_sf(-z) + (2 * (F.lit(n) - i) + 1) * normal_log_sf(z)
     total = ranked.agg(F.sum(term).alias("t")).first()["t"]
     a2 = -n - total / n
     factor = 1 + 4.0 / n - 25.0 / (n * n)

@@ -142,3 +142,19 @@ def test_metrics_and_grid(spark, sf_dir):
         mses.append(np.mean((held["y"].to_numpy(float) - pred) ** 2))
     got = [r for r in g if r["alpha"] == 1.0][0]["mean_neg_mse"]
     assert math.isclose(got, -np.mean(mses), rel_tol=1e-6)
+
+
+def test_anderson_darling_with_a_far_outlier(spark):
+    # Made-up values: one of 4,000 lies over 60 deviations out.
+    from sparkwright.operators.distribution import anderson_darling
+
+    x = np.sort(np.append(np.tile([-1.0, 0.0, 1.0], 1333), 1e6))
+    got = anderson_darling(spark.createDataFrame([(float(v),) for v in x], "v double"), "v").first()
+    n, z = len(x), (x - x.mean()) / x.std(ddof=1)
+    assert z[-1] > 60
+    # For the outlier, ln(1 - Phi(z)) by the tail's leading terms.
+    upper = [math.log(math.erfc(v / math.sqrt(2)) / 2) if v < 30 else -v * v / 2 - math.log(v * math.sqrt(2 * math.pi)) for v in z]
+    lower = [math.log(math.erfc(-v / math.sqrt(2)) / 2) for v in z]
+    i = np.arange(1, n + 1)
+    want = -n - np.sum((2 * i - 1) * lower + (2 * (n - i) + 1) * upper) / n
+    assert math.isclose(got["statistic"], want, rel_tol=1e-6)
