@@ -158,11 +158,11 @@ def varying(node: list) -> int:
 
 
 def content_region(wrapper: list) -> list[str]:
-    """Path to the smallest node with nearly all varying text; the page's article, where it marks one, or else its whole."""
+    """Path to the smallest node with all varying text; descent stops at an article."""
     path, total = [], varying(wrapper)
     while total:
         inner = max(wrapper[5], key=varying, default=None)
-        if inner is None or varying(inner) < 0.9 * total or re.split(r"\.", inner[0])[0] not in ("html", "body", "div", "section", "main", "article"):
+        if inner is None or varying(inner) < total or re.split(r"\.", inner[0])[0] not in ("html", "body", "div", "section", "main", "article"):
             break
         wrapper = inner
         path.append(inner[0])

@@ -156,6 +156,17 @@ def test_page_text(spark):
     assert (got[7].text, got[8].text, got[9].text, got[9].n_chars) == ("", "", "Only text", 9)
 
 
+@pytest.mark.parametrize("page", [
+    "<div class=top>Our paper</div><div class=post><h1>Head {0}</h1><div class=text><p>{1}</div></div>",
+    "<div>Our paper</div><main><h1>Head {0}</h1><div><p>{1}</div></main>",
+])
+def test_page_text_keeps_headlines_outside_the_text_block(spark, page):
+    body = [" ".join(made_up_words(i, 200)) for i in range(6)]
+    pages = [(i, "http://h.example/", f"<html><body>{page.format(i, body[i])}</body></html>") for i in range(6)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Head {i}\n{body[i]}" for i in range(6)}
+
+
 def test_quality_and_toxicity_on_held_out_labels(spark, data_root):
     read = lambda name: spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet")
     docs, labels = read("documents"), read("labels").withColumnsRenamed({"quality": "good", "toxic": "bad"})
