@@ -1,14 +1,14 @@
-"""The main text of web pages, by wrappers learnt from the pages of each host.
+"""The main text of web pages, by templates learnt from the pages of each host.
 
-Pages of one host come from one template. Their DOM trees are aligned by simple tree matching, which finds the
-largest set of matching nodes that keeps order and ancestry, and merged into one tree. Nodes whose text is the
-same on every page are the template; the smallest part of the tree that holds the varying text is the host's
-content region. Marked furniture (menus, adverts, comments and so on) never counts as content.
+Pages of one host come from one template. Their text is aligned by its place: the containers around it and the tag
+it stands in. Places whose text is the same on nearly all pages are the template; the smallest container that holds
+the rest of a page's text is its content region. Places are counted by host, so that no task holds all pages of one.
+Marked furniture (menus, adverts, comments and so on) never counts as content.
 """
 
 from __future__ import annotations
 
-import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkwright.llm.tables import stored
 from sparkwright.llm.url_rules import url_host
 
-#: Partial wrappers of a host are merged in so many parts before they meet.
-MERGE_PARTS = 32
-#: Hosts whose wrappers a task holds at once.
-HOSTS_HELD = 2000
+#: Share of a host's pages that have a template's text. Small hosts need it on all, large ones may have some odd pages.
+TEMPLATE_PERCENT = 90
+#: Places whose counts a task holds at once.
+PLACES_HELD = 50_000
+#: Containers inside each other that are told apart.
+DEPTH = 30
 
+CONTAINERS = frozenset("div section main article".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset("script style noscript template head title nav footer aside form iframe object svg canvas audio video select button textarea dialog menu".split())
@@ -80,7 +84,7 @@ class Page(HTMLParser):
             tag not in ("html", "body", "article", "main") and (tag in FURNITURE or tag == "header" and not article or not MARKS.isdisjoint(marks)))
         if hidden and tag in INLINE and not (self.open and self.open[-1][2]):
             self.text.append(" ")
-        self.open.append((tag, "" if tag in INLINE else ".".join([tag, *sorted(w for w in marks if w.isalpha())]), hidden))
+        self.open.append((tag, "" if tag in INLINE or tag in ("html", "body") else ".".join([tag, *sorted(w for w in marks if w.isalpha())]), hidden))
 
     def handle_endtag(self, tag):
         if tag in ("body", "html"):  # what follows still belongs to the page
@@ -100,119 +104,71 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
-# A wrapper node is [name, pages, lowest and highest checksum of its own text, characters of it, child nodes].
-
-
-def tree(blocks: list[tuple[tuple[str, ...], str]]) -> list:
-    """A page's blocks as a wrapper of one page; neighbours of one name share a node, as lists and paragraphs repeat."""
-    root = ["", 1, 0, 0, 0, []]
-    for path, text in blocks:
-        at = root
-        for name in path:
-            if not at[5] or at[5][-1][0] != name:
-                at[5].append([name, 1, 0, 0, 0, []])
-            at = at[5][-1]
-        at[2] = at[3] = zlib.crc32(text.encode("utf-8", "replace"), at[2])
-        at[4] += len(text)
-    return root
-
-
-def matching(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the number of node pairs that match, and the pairs of the roots' children among them."""
-    if a[0] != b[0]:
-        return 0, []
-    left, right = a[5], b[5]
-    if [x[0] for x in left] == [y[0] for y in right] and len({x[0] for x in left}) == len(left):
-        return 1 + len(left), [(i, i) for i in range(len(left))]
-    gain = [[matching(x, y)[0] if x[0] == y[0] else 0 for y in right] for x in left]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in range(len(left)):
-        for j in range(len(right)):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + gain[i][j])
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((i, j))
-    return 1 + best[-1][-1], pairs[::-1]
-
-
-def merge(a: list, b: list) -> list:
-    """One wrapper for the pages of both; nodes that only one has keep their place."""
-    children, i, j = [], 0, 0
-    for x, y in [*matching(a, b)[1], (len(a[5]), len(b[5]))]:
-        children += a[5][i:x] + b[5][j:y]
-        if x < len(a[5]) and y < len(b[5]):
-            children.append(merge(a[5][x], b[5][y]))
-        i, j = x + 1, y + 1
-    return [a[0], a[1] + b[1], min(a[2], b[2]), max(a[3], b[3]), a[4] + b[4], children]
-
-
-def varying(node: list) -> int:
-    """Characters in slots whose text differs between pages."""
-    return (node[4] if node[2] != node[3] else 0) + sum(map(varying, node[5]))
-
-
-def content_region(wrapper: list) -> list[str]:
-    """Path to the smallest node with all varying text; descent stops at an article."""
-    path, total = [], varying(wrapper)
-    while total:
-        inner = max(wrapper[5], key=varying, default=None)
-        if inner is None or varying(inner) < total or re.split(r"\.", inner[0])[0] not in ("html", "body", "div", "section", "main", "article"):
-            break
-        wrapper = inner
-        path.append(inner[0])
-        if path[-1].split(".")[0] in ("article",):
-            break
+def place(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The containers around a block, and the tag of what stands between them and its text."""
+    for at, name in enumerate(path):
+        if name.split(".")[0] not in CONTAINERS or at == DEPTH:
+            return *path[:at], name.split(".")[0] + "."
     return path
 
 
-def main_text(blocks: list[tuple[tuple[str, ...], str]], region: list[str]) -> str:
-    """The blocks in the host's content region; on a page that has none, those in its article, or else all."""
-    for inside in (lambda p: list(p[: len(region)]) == region, lambda p: any(n.split(".")[0] in ("article", "main") for n in p)):
-        if region and (found := [text for path, text in blocks if inside(path)]):
-            break
-    else:
-        marked = [text for path, text in blocks if any(n.split(".")[0] in ("article", "main") for n in path)]
-        found = marked or [text for _, text in blocks]
-    return "\n".join(found)
-
+def slots(blocks: list[tuple[tuple[str, ...], str]]) -> dict[str, int]:
+    """A checksum of a page's text in each place; repeated siblings, as lists and paragraphs have them, share one."""
+    found: dict[str, int] = {}
+    for path, text in blocks:
+        at = " ".join(place(path))
+        found[at] = zlib.crc32(text.encode("utf-8", "replace"), found.get(at, 0))
+    return found
 
-_PART = T.StructType([T.StructField("host", T.StringType()), T.StructField("part", T.IntegerType()), T.StructField("wrapper", T.StringType())])
 
+def main_text(blocks: list[tuple[tuple[str, ...], str]], template: list[str] | None) -> str:
+    """The blocks in the smallest container that holds all text outside the template; an article is kept whole.
 
-def wrappers(pages: DataFrame) -> DataFrame:
-    """The merged tree of all pages of each host: (host, wrapper); ``pages`` has host and html."""
+    A page with no text but the template's, or on a host without a known one, gives its article, or else all blocks.
+    """
+    if template is not None and (own := [at for at in (place(path) for path, _ in blocks) if " ".join(at) not in template]):
+        region = os.path.commonprefix(own)
+        if region and region[-1].endswith("."):
+            region = region[:-1]
+        article = next((at for at, name in enumerate(region) if name.split(".")[0] == "article"), len(region))
+        region = region[: article + 1]
+        return "\n".join(text for path, text in blocks if path[: len(region)] == region)
+    marked = [text for path, text in blocks if any(n.split(".")[0] in ("article", "main") for n in path)]
+    return "\n".join(marked or [text for _, text in blocks])
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """Per host of several pages the places whose text is the same on nearly all of them; ``pages`` has host and html."""
+    kind = T.StructType([
+        T.StructField("host", T.StringType()), T.StructField("place", T.StringType()),
+        T.StructField("n", T.LongType()), T.StructField("low", T.LongType()), T.StructField("high", T.LongType()),
+    ])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list] = {}
+        held: dict[tuple[str, str | None], list[int]] = {}
 
         def told():
-            rows = [{"host": h, "part": zlib.crc32(w.encode()) % MERGE_PARTS, "wrapper": w} for h, w in ((h, json.dumps(t)) for h, t in held.items())]
-            return pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("part", pa.int32()), ("wrapper", pa.string())]))
+            columns = zip(*[(*key, *value) for key, value in held.items()])
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] * 2 + [pa.int64()] * 3)], kind.names)
 
         for batch in batches:
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                new = tree(Page(html or "").blocks)
-                held[host] = merge(held[host], new) if host in held else new
-                if len(held) > HOSTS_HELD:
+                if found := slots(Page(html or "").blocks):
+                    for at, text in [(None, 0), *found.items()]:  # the place None counts the host's pages
+                        known = held.setdefault((host, at), [0, text, text])
+                        known[:] = known[0] + 1, min(known[1], text), max(known[2], text)
+                if len(held) > PLACES_HELD:
                     yield told()
                     held.clear()
         if held:
             yield told()
 
-    def join(table: pa.Table) -> pa.Table:
-        whole = None
-        for w in table["wrapper"]:
-            whole = json.loads(w.as_py()) if whole is None else merge(whole, json.loads(w.as_py()))
-        return pa.table({"host": table["host"][:1], "part": table["part"][:1], "wrapper": pa.array([json.dumps(whole)])})
-
-    parts = pages.select("host", "html").mapInArrow(learn, _PART)
-    return parts.groupBy("host", "part").applyInArrow(join, _PART).groupBy("host").applyInArrow(join, _PART).select("host", "wrapper")
+    parts = pages.select("host", "html").mapInArrow(learn, kind)
+    places = stored(parts.groupBy("host", "place").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).where("n > 1"), "page-places")
+    hosts = places.where("place is null").select("host", F.col("n").alias("pages"))
+    fixed = places.where("place is not null and low = high").join(hosts, "host").where(F.col("n") * 100 >= F.col("pages") * TEMPLATE_PERCENT)
+    fixed = fixed.groupBy("host").agg(F.collect_list("place").alias("template"))
+    return hosts.join(fixed, "host", "left").select("host", F.coalesce("template", F.array().cast("array<string>")).alias("template"))
 
 
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
@@ -220,20 +176,18 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> Data
 
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     comments; one line for each block, white space inside a block as one space. Pages without a host share one
-    wrapper. Null and empty pages have an empty text. Input columns of these names are replaced.
+    template. Null and empty pages have an empty text. Input columns of these names are replaced.
     """
     pages = pages.drop("text", "n_chars").withColumn("_host", url_host(url))
-    learnt = wrappers(pages.select(F.col("_host").alias("host"), F.col(html).cast("string").alias("html")))
-    region = F.udf(lambda w: json.dumps(content_region(json.loads(w))), T.StringType())  # one call for each host
-    regions = learnt.select(F.col("host").alias("_host"), region("wrapper").alias("_region"))
+    learnt = templates(pages.select(F.col("_host").alias("host"), F.col(html).cast("string").alias("html")))
+    learnt = learnt.withColumnsRenamed({"host": "_host", "template": "_template"})
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            regions = [json.loads(r) if r else [] for r in batch.column("_region").to_pylist()]
-            texts = [main_text(Page(h or "").blocks, r) for h, r in zip(batch.column("_html").to_pylist(), regions)]
+            texts = [main_text(Page(h or "").blocks, t) for h, t in zip(batch.column("_html").to_pylist(), batch.column("_template").to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string())], [*batch.schema.names[:-2], "text"])
 
-    joined = pages.join(regions, "_host", "left").drop("_host").withColumns({"_html": F.col(html).cast("string"), "_region": F.col("_region")})
-    joined = joined.select(*[c for c in pages.columns if c != "_host"], "_html", "_region")
+    joined = pages.join(learnt, "_host", "left").withColumn("_html", F.col(html).cast("string"))
+    joined = joined.select(*[c for c in pages.columns if c != "_host"], "_html", "_template")
     kind = T.StructType([*joined.schema[:-2], T.StructField("text", T.StringType())])
     return joined.mapInArrow(extract, kind).withColumn("n_chars", F.length("text").cast("long"))

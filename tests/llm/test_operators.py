@@ -167,6 +167,15 @@ def test_page_text_keeps_headlines_outside_the_text_block(spark, page):
     assert got == {i: f"Head {i}\n{body[i]}" for i in range(6)}
 
 
+def test_page_text_with_ids_that_differ_between_pages(spark):
+    word = made_up_words(5, 40)
+    page = "<body><div id=top>Our paper</div><div id=on-{0}><h1>All about {0}</h1><h2 id={0}>{1}</h2><p>{0} {1}<h2 id={1}>{0}</h2></div>"
+    pages = [(i, "http://h.example/", page.format(word[i], word[i + 20])) for i in range(20)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n".join([f"All about {a}", b, f"{a} {b}", a]) for i, (a, b) in enumerate(zip(word, word[20:]))}
+    assert all(len(html_text.slots(html_text.Page(html).blocks)) == 4 for _, _, html in pages)  # headings share a place
+
+
 def test_quality_and_toxicity_on_held_out_labels(spark, data_root):
     read = lambda name: spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet")
     docs, labels = read("documents"), read("labels").withColumnsRenamed({"quality": "good", "toxic": "bad"})
