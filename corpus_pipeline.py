@@ -1,6 +1,7 @@
 """Prepare a training corpus from raw documents, one stored stage after another.
 
-Each stage takes (spark, docs, data_dir) and works on all documents that the stage before it kept.
+Each stage takes (spark, docs, data_dir) and works on all documents that the stage before it kept. Rows are told
+apart by a number of their own, so that ids may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.llm import line_dedup, mixing, near_dedup, packing, quality
 from sparkwright.llm.queries import tokenizer_file
-from sparkwright.llm.tables import documents, stored
+from sparkwright.llm.tables import documents, numbered, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -20,21 +21,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out repeated lines, and documents of which nothing else is left."""
-    cleaned = line_dedup.without_repeated_lines(docs).where("dropped_lines = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    rows = numbered(docs, "doc_id", "_row")
+    cleaned = line_dedup.without_repeated_lines(rows, row_id="_row").where("dropped_lines = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "semi").select(docs.columns)
+    rows = numbered(docs, "doc_id", "_row")
+    kept = near_dedup.near_duplicates(rows, row_id="_row").where("kept").select("_row")
+    return rows.join(kept, "_row", "semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source's documents as often as its weight asks for; repeated documents become repeated rows."""
-    sizes = stored(docs.select("doc_id", "source", mixing.word_count("text").alias("size")), "sizes")
-    taken = mixing.mix_sources(sizes).where("copies > 0").select("doc_id", "copies")
-    return mixing.repeated(docs.join(taken, "doc_id")).select(docs.columns)
+    rows = numbered(docs, "doc_id", "_row")
+    sizes = stored(rows.select("_row", "doc_id", "source", mixing.word_count("text").alias("size")), "sizes")
+    taken = mixing.mix_sources(sizes).where("copies > 0").select("_row", "copies")
+    return mixing.repeated(rows.join(taken, "_row")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

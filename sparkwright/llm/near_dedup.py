@@ -210,12 +210,13 @@ def near_duplicates(documents: DataFrame, text: str = "text", row_id: str = "doc
     empty table gives an empty result.
     """
     sketched = stored(sketches(documents, text, row_id), "sketches")
-    # Documents with equal sets, then those with equal sketches, are represented by their smallest id.
+    # Documents with equal sets, then those with equal sketches, are represented by their smallest id, null last.
+    no_id = F.col("id").isNull().alias("no_id")
     classes = sketched.where("set_key is not null").groupBy("n_shingles", "set_key").agg(
-        F.min(F.struct("id", "sketch", "nodes")).alias("r")).select("n_shingles", "set_key", "r.*")
+        F.min(F.struct(no_id, "id", "sketch", "nodes")).alias("r")).select("n_shingles", "set_key", "r.id", "r.sketch", "r.nodes")
     classes = stored(classes, "set-classes")
-    alike = classes.groupBy("sketch").agg(F.min(F.struct("id", "nodes")).alias("r"), F.count(F.lit(1)).alias("n"))
-    alike = stored(alike.select("sketch", "r.*", "n"), "sketch-classes")
+    alike = classes.groupBy("sketch").agg(F.min(F.struct(no_id, "id", "nodes")).alias("r"), F.count(F.lit(1)).alias("n"))
+    alike = stored(alike.select("sketch", "r.id", "r.nodes", "n"), "sketch-classes")
     same_sketch = classes.select("id", "sketch").join(alike.where("n > 1").select("sketch", F.col("id").alias("b")), "sketch")
     pairs = stored(candidates(alike).union(same_sketch.select(F.col("id").alias("a"), "b").where("a <> b")), "candidates")
     groups = stored(components(pairs), "candidate-groups")

@@ -30,6 +30,15 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def numbered(df: DataFrame, row_id: str, out: str) -> DataFrame:
+    """``df`` stored with a number of its own for each row, in the order of ``row_id``, nulls last.
+
+    Ids may repeat or be missing; rows that share one are spread over tasks.
+    """
+    in_order = df.orderBy(F.asc_nulls_last(row_id), F.rand(0))
+    return stored(in_order.withColumn(out, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def ranked(df: DataFrame, group: str, row: Sequence[str | Column], coarse: str | None = None, out: str = "rank") -> DataFrame:
     """Number the rows of each group from 0, however many rows a group has.
 

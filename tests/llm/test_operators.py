@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkwright.llm import embeddings, exact_dedup, html_text, line_dedup, mixing, near_dedup, packing, quality, toxicity, url_rules
 from sparkwright.llm.queries import URL_RULES, tokenizer_file
 
@@ -189,6 +190,20 @@ def test_quality_and_toxicity_on_held_out_labels(spark, data_root):
     assert found[0] >= 0.8 * found[1] and found[2] <= 0.01 * found[1]
 
 
+def test_rows_without_an_id_of_their_own(spark):
+    """Made-up rows whose ids repeat or are missing."""
+    a, b, c, d = (" ".join(made_up_words(i, 40)) for i in range(4))
+    table = lambda rows: spark.createDataFrame([(i, t, "s", len(t)) for i, t in rows], "doc_id long, text string, source string, n_chars long")
+    stage = lambda f, rows: sorted(((r.doc_id, r.text) for r in f(spark, table(rows), "").collect()), key=str)
+    copies = [(1, a), (1, a), (1, b), (None, c), (None, d), (5, d), (6, d)]
+    assert stage(corpus_pipeline.keep_one_of_each, copies) == sorted([(1, a), (1, b), (5, d), (None, c)], key=str)
+    rows = [(1, a), (1, b), (1, c), (None, d)]
+    assert stage(corpus_pipeline.mix, rows) == sorted(rows, key=str)
+    assert stage(corpus_pipeline.drop_repeated_lines, [(1, a), (2, f"{a}\n{b}"), (2, f"{c}\n{d}")]) == sorted([(1, a), (2, b), (2, f"{c}\n{d}")], key=str)
+    found = near_dedup.near_duplicates(table([(None, a), (1, a), (2, a)])).collect()
+    assert {r.doc_id: r.kept for r in found} == {None: False, 1: True, 2: False}
+
+
 def test_empty_tables(spark, rows):
     none = spark.createDataFrame(rows, DOCS).where("doc_id < 0")
     for result in (
