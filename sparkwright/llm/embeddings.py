@@ -3,7 +3,8 @@
 Vectors are dealt to the shards of their nearest cluster centres, several each. Every shard builds a graph that
 joins each vector to near ones in different directions, and the adjacency lists of all shards are united. A search
 for a vector walks greedily from its shard's medoid to the vector's place and then spreads through everything
-within range. Found pairs are verified in double precision, and recall is audited against brute force.
+within range. Found pairs are verified in double precision, and recall is audited against brute force. Where shards
+can't reach the recall, as in very large groups of near vectors, all vectors are compared with each other.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ RANGE = 0.9
 CENTRE_SAMPLE, SHARD_VECTORS = 20_000, 1000
 #: Shards that hold each vector; the next is tried if the audit finds less than LEAST_RECALL.
 OVERLAPS, LEAST_RECALL, AUDITED = (4, 8, 16), 0.98, 200
+#: Numbers in each of the two blocks of vectors that a task compares in full.
+BLOCK_NUMBERS = 1 << 21
 #: Neighbours that a node keeps, of the nearest CANDIDATES; one is left out if a kept one is nearer to it by SLACK.
 DEGREE, CANDIDATES, SLACK = 24, 64, 1.2
+#: Pairs of vectors that a search looks at together.
+PAIRS_HELD = 1 << 18
 #: Greedy steps before a search gives up its way to the vector itself.
 STEPS = 60
 
@@ -104,7 +109,51 @@ def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray) -> tuple
         if not len(q):
             return np.nonzero(near >= RANGE)
         open_[q, node] = False
-        meet(q, node)
+        step = max(1, PAIRS_HELD // graph.shape[1])
+        for a in range(0, len(q), step):
+            meet(q[a : a + step], node[a : a + step])
+
+
+def united(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group``, the first place of each place's linked group, after linking places ``a`` with places ``b``."""
+    while (apart := group[a] != group[b]).any():
+        x, y = group[a[apart]], group[b[apart]]
+        to = np.arange(len(group))
+        np.minimum.at(to, np.maximum(x, y), np.minimum(x, y))
+        while (to[to] != to).any():
+            to = to[to]
+        group = to[group]
+    return group
+
+
+def all_links(vectors: DataFrame, n_blocks: int) -> DataFrame:
+    """The links of ``shard_links`` by comparing every pair of vectors, each pair of blocks in a task of its own."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _groups(batches, 0):
+            low, high = divmod(part["pair"][0].as_py(), n_blocks)
+            part = part.take(pa.array(np.argsort(part["id"].to_numpy(), kind="stable")))
+            ids, block, copies = part["id"].to_numpy(), part["block"].to_numpy(), part["copies"].to_numpy().astype(np.float64)
+            x = unit_vectors(part["vector"].combine_chunks())
+            rows, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
+            n, first, y = np.zeros(len(ids)), np.arange(len(ids)), x[others]
+            for a in range(0, len(rows), 32):
+                some = rows[a : a + 32]
+                near = x[some] @ y.T >= RANGE
+                if low == high:
+                    near[np.arange(len(some)), a + np.arange(len(some))] = False
+                else:
+                    n[others] += copies[some] @ near
+                n[some] += near @ copies[others]
+                q, node = np.nonzero(near)
+                first = united(first, some[q], others[node])
+            told = np.flatnonzero((n > 0) | (low == high))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[told]), pa.array(n[told].astype(np.int64)), pa.array(ids[first[told]])], _FOUND.names)
+
+    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
+    pairs = F.transform(F.sequence(F.lit(0), F.lit(n_blocks - 1)), lambda k: F.least("block", k) * n_blocks + F.greatest("block", k))
+    dealt = dealt.select(F.explode(pairs).alias("pair"), "id", "vector", "copies", "block")
+    return dealt.repartition(n_blocks * (n_blocks + 1) // 2, "pair").sortWithinPartitions("pair").mapInArrow(compare, _FOUND)
 
 
 def shard_links(shards: DataFrame, graph: DataFrame, n_shards: int) -> DataFrame:
@@ -132,9 +181,11 @@ def shard_links(shards: DataFrame, graph: DataFrame, n_shards: int) -> DataFrame
             for a in range(0, len(ids), 256):
                 q, node = range_search(x, edges, np.arange(a, min(a + 256, len(ids))))
                 q, node = q[q + a != node] + a, node[q + a != node]
-                shared = np.where((held[q][:, :, None] == held[node][:, None]).any(2), held[q], np.iinfo(np.int32).max).min(1)
-                np.add.at(n, q[shared == shard], copies[node[shared == shard]])
-                np.minimum.at(first, q, node)
+                for b in range(0, len(q), PAIRS_HELD):
+                    some, near = q[b : b + PAIRS_HELD], node[b : b + PAIRS_HELD]
+                    shared = np.where((held[some][:, :, None] == held[near][:, None]).any(2), held[some], np.iinfo(np.int32).max).min(1)
+                    np.add.at(n, some[shared == shard], copies[near[shared == shard]])
+                    first = united(first, some, near)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n), pa.array(ids[first])], _FOUND.names)
 
     neighbours = F.coalesce("neighbours", F.array().cast("array<long>")).alias("neighbours")
@@ -174,7 +225,7 @@ def _graph(shards: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _recall(vectors: DataFrame, counted: DataFrame) -> float:
-    """Share of the links of some AUDITED vectors that were found; brute force against all vectors."""
+    """Share of a vector's links that were found, on average over some AUDITED vectors; brute force against all vectors."""
     asked = counted.join(vectors, "id").orderBy(F.xxhash64("id")).limit(AUDITED).toArrow()
     x = unit_vectors(asked["vector"].combine_chunks())
     kind = T.StructType([T.StructField("at", T.IntegerType()), T.StructField("n", T.LongType())])
@@ -188,7 +239,8 @@ def _recall(vectors: DataFrame, counted: DataFrame) -> float:
     there = {r["at"]: r["n"] for r in vectors.select("vector", "copies").mapInArrow(count, kind).groupBy("at").agg(F.sum("n").alias("n")).collect()}
     found, copies = asked["n"].to_numpy(), asked["copies"].to_numpy()
     wanted = np.array([there[i] for i in range(len(found))]) - copies
-    return float(np.minimum(found, wanted).sum() / max(1, wanted.sum()))
+    linked = wanted > 0
+    return float((np.minimum(found, wanted)[linked] / wanted[linked]).mean()) if linked.any() else 1.0
 
 
 def near_vectors(embeddings: DataFrame, vector: str = "embedding", row_id: str = "vec_id") -> DataFrame:
@@ -218,6 +270,9 @@ def near_vectors(embeddings: DataFrame, vector: str = "embedding", row_id: str =
         counted = links.groupBy("id").agg(F.sum("n").alias("n"))
         if overlap >= len(found) or _recall(vectors, counted) >= LEAST_RECALL:
             break
+    else:
+        links = stored(all_links(vectors, -(-n * size["n"] // BLOCK_NUMBERS)), "vector-links")
+        counted = links.groupBy("id").agg(F.sum("n").alias("n"))
     groups = components(links.where("id <> to").select("id", "to"))
     classes = vectors.join(counted, "id").join(groups, "id", "left")
     classes = classes.select("vector", (F.col("n") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))

@@ -148,6 +148,28 @@ def test_near_vectors(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_near_vectors_in_a_group_larger_than_its_shards(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "SHARD_VECTORS", 20)
+    monkeypatch.setattr(embeddings, "OVERLAPS", (1, 2))
+    monkeypatch.setattr(embeddings, "BLOCK_NUMBERS", 16 * 150, raising=False)
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=16) + rng.normal(size=(400, 16)) * 0.2
+    x[350:] = rng.normal(size=(50, 16))
+    x[340:350] = x[0]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    want = closed(list(range(400)), lambda a, b: near[a, b])
+    got = embeddings.near_vectors(spark.createDataFrame([*enumerate(x.tolist())], "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (near[i].sum() - 1, want[i]) for i in range(400)}
+
+
+def test_near_vectors_linked_through_others(spark):
+    turns = {1: 0, 3: 20, 4: 40, 2: 60}  # degrees; vectors within 25 are linked
+    rows = [(i, [float(np.cos(np.radians(t))), float(np.sin(np.radians(t)))]) for i, t in turns.items()]
+    got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 3: (2, 1), 4: (2, 1), 2: (1, 1)}
+
+
 def test_page_text(spark):
     page = ("<html><head><title>t</title><script>var x='</p>';</script></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div>"
             "<article><h1>Head {0}</h1><p>One &amp; <b>two</b><br>three {0}<p>Last  line<div class=\"comments\"><p>Me too</p></div></article><footer>(c)</footer>")
