@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import embeddings, exact_dedup, html_text, line_dedup, mixing, near_dedup, packing, quality, toxicity, url_rules
+from sparkwright.llm import (
+    credentials, embeddings, exact_dedup, hard_negatives, html_text, line_dedup, mixing, near_dedup, packing, quality, toxicity, url_rules, whitening,
+)
 from sparkwright.llm.tables import documents, stored
 from sparkwright.sources.tables import read_table
 
@@ -76,3 +78,32 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vectors each embedding is linked with, and the one of each linked group that stays."""
     return embeddings.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened principal components of every embedding, one row each, with how well the fit holds."""
+    grid = whitening.whole_numbers("embedding", steps=64, shift=1_000_000)
+    rows = whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", grid.alias("x")), "x", "vec_id")
+    parts = rows.select("vec_id", "n", F.col("deviation").cast("long"), "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part"))
+    return parts.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def found_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document, with their places; each document counts as a repository, its source as the owner."""
+    found = credentials.find_credentials(documents(spark, data_dir), "text", "doc_id", "doc_id", "source")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"].isin(*credentials.BASE_KINDS))
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in credentials.BASE_KINDS], F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"), F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding and each of its five nearest rows of the same label.
+
+    Every seventh embedding gets the next label, so that near rows of another label exist.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", label.alias("label"), whitening.whole_numbers("embedding", steps=256).alias("x"))
+    return hard_negatives.mine(rows, F.col("vec_id") % 50 == 0, "x", "label", "vec_id")
