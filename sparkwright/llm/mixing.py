@@ -78,7 +78,7 @@ def mix_sources(
     )
 
 
-def repeated(mixed: DataFrame) -> DataFrame:
+def repeated(mixed: DataFrame, copies: str = "copies") -> DataFrame:
     """The mix itself: each document as many times as it is taken."""
-    once_each = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    once_each = F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int")))
     return mixed.withColumn("_copy", once_each).drop("_copy")

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from sparkwright.llm.tables import ranked, stored
 from sparkwright.llm.tokens import WordTokenizer
+from sparkwright.llm.words import give_back
 
 WINDOW = 4096
 END_ID = 2
@@ -43,6 +44,8 @@ def tokenized(documents: DataFrame, tokenizer: str, text: str = "text", row_id:
                 part = batch.slice(lo, 500)
                 ids = [encoder.encode(t or "") + end for t in part.column(2).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["_row", row_id, "doc_tokens", "ids"])
+        del encoder
+        give_back()
 
     rows = documents.select(F.monotonically_increasing_id().alias("_row"), row_id, F.col(text).cast("string"))
     kind = T.StructType([rows.schema[0], rows.schema[1], T.StructField("doc_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])

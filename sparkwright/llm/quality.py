@@ -8,11 +8,11 @@ which also judges documents that the labellers leave open.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,8 @@ RARELY, BELIEF = 0.0005, 20.0
 #: Documents that the scorer is trained on, about; all documents count for the labellers' accuracies.
 TRAINING_ROWS = 20_000
 BUCKETS = 512
+#: Documents of at least this score are accepted.
+GOOD_SCORE = 0.5
 
 _KIND = np.full(256, 4, np.uint8)  # 0 lower case and bytes of non-ASCII letters, 1 capital, 2 digit, 3 sentence punctuation, 4 symbol
 _KIND[97:123], _KIND[128:], _KIND[65:91], _KIND[48:58] = 0, 0, 1, 2
@@ -119,7 +121,8 @@ def fit_scorer(documents: DataFrame, text: str = "text", row_id: str = "doc_id",
     counts = np.array([r["count"] for r in patterns], float)
     good = dict(zip((bytes(r["votes"]) for r in patterns), label_model(table, counts * (table != ABSTAIN).any(1))))
     part = min(1.0, training_rows / counts.sum())
-    chosen = texts.where(F.pmod(F.xxhash64(row_id), F.lit(1 << 30)) < int(part * (1 << 30))).select(text)
+    draw = F.xxhash64(row_id, F.when(F.col(row_id).isNull(), F.monotonically_increasing_id()))  # rows without an id are drawn one by one
+    chosen = texts.where(F.pmod(draw, F.lit(1 << 30)) < int(part * (1 << 30))).select(text)
     rows = chosen.mapInArrow(sample, sample_type).toArrow()
     if not len(rows):
         return None
@@ -127,23 +130,30 @@ def fit_scorer(documents: DataFrame, text: str = "text", row_id: str = "doc_id",
     return fit_logistic(x, np.array([good[v] for v in rows["votes"].to_pylist()]), l1=1e-4)
 
 
+def quality_scorer(documents: DataFrame, text: str = "text", row_id: str = "doc_id", training_rows: int = TRAINING_ROWS) -> Callable[[Column], Column]:
+    """A function from a text column to how likely each text is good, fitted to ``documents``.
+
+    Null texts and texts without words score 0.
+    """
+    weights = fit_scorer(documents, text, row_id, training_rows)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = np.zeros(len(texts))
+        for words in scan(texts) if weights is not None else ():
+            n = np.diff(words.bounds)
+            scores[words.first : words.first + len(n)] = np.where(n > 0, predict(describe(words)[1], weights), 0)
+        return pa.array(scores)
+
+    return score
+
+
 def score_quality(documents: DataFrame, text: str = "text", row_id: str = "doc_id", training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Add quality_score, how likely each document is good, and accepted (a score of at least 0.5).
 
     Input columns of these names are replaced. Null texts and texts without words score 0. An empty table gives an
     empty result.
     """
-    documents = documents.drop("quality_score", "accepted")
-    weights = fit_scorer(documents, text, row_id, training_rows)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = np.zeros(len(batch))
-            for words in scan(batch.column(text).cast(pa.large_string())):
-                n = len(words.bounds) - 1
-                found = predict(describe(words)[1], weights) if weights is not None else np.zeros(n)
-                scores[words.first : words.first + n] = np.where(np.diff(words.bounds) > 0, found, 0)
-            yield batch.append_column("quality_score", pa.array(scores))
-
-    kind = T.StructType([*documents.schema, T.StructField("quality_score", T.DoubleType())])
-    return documents.mapInArrow(score, kind).withColumn("accepted", F.col("quality_score") >= 0.5)
+    score = quality_scorer(documents, text, row_id, training_rows)
+    scored = documents.drop("quality_score", "accepted").withColumn("quality_score", score(F.col(text).cast("string")))
+    return scored.withColumn("accepted", F.col("quality_score") >= GOOD_SCORE)

@@ -31,10 +31,15 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbered(df: DataFrame, row_id: str, out: str) -> DataFrame:
-    """``df`` stored with a number of its own for each row, in the order of ``row_id``, nulls last.
+    """``df`` with a number of its own for each row, in the order of ``row_id``, nulls last.
 
-    Ids may repeat or be missing; rows that share one are spread over tasks.
+    Whole-number ids that are all there and differ serve as numbers themselves. Else the rows are sorted and stored;
+    rows that share an id are spread over tasks.
     """
+    if df.schema[row_id].dataType.typeName() in ("long", "integer"):
+        unclear = df.groupBy(F.col(row_id).alias("id")).count().where("id is null or count > 1")
+        if unclear.isEmpty():
+            return df.withColumn(out, F.col(row_id).cast("long"))
     in_order = df.orderBy(F.asc_nulls_last(row_id), F.rand(0))
     return stored(in_order.withColumn(out, F.monotonically_increasing_id()), "numbered-rows")
 

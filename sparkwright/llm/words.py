@@ -6,6 +6,7 @@ Because white space is ASCII, UTF-8 bytes can be scanned without decoding them.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,13 @@ _MIX = (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53))
 _powers: dict[int, np.ndarray] = {}
 
 
+def give_back() -> None:
+    """Return freed memory to the system, as Spark keeps Python workers, and what they hold, for later tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection, so equal only for equal input)."""
     h = h ^ (h >> np.uint64(33))
@@ -80,6 +88,7 @@ def scan(texts: pa.Array) -> Iterator[Words]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SCAN_BYTES, "right")) - 1)
         yield _words(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+    give_back()
 
 
 def _words(first: int, data: np.ndarray, offsets: np.ndarray) -> Words:

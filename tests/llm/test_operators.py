@@ -235,3 +235,21 @@ def test_empty_tables(spark, rows):
         html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")),
     ):
         assert result.count() == 0
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, tmp_path):
+    """Made-up documents with columns that the stages use themselves."""
+    clash = {"copies": 7, "dropped_lines": 8, "accepted": "x", "quality_score": "y", "digest": "z", "row": 9}
+    good = [" ".join(made_up_words(i, 80)) for i in range(30)]
+    rows = [(i, t, "en", f"s{i % 3}", len(t), *clash.values()) for i, t in enumerate([*good, good[3], good[4] + " more"])]
+    kinds = "doc_id long, text string, lang string, source string, n_chars long, copies int, dropped_lines int, accepted string, quality_score string, digest string, row int"
+    docs = spark.createDataFrame(rows, kinds)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == [c.split()[0] for c in kinds.split(", ")]
+    left = docs.collect()
+    assert left and all(tuple(r)[5:] == tuple(clash.values()) for r in left)
+    assert {r.doc_id for r in left} <= set(range(30))
+    spark.createDataFrame(rows, kinds).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("sequence_id", "offset").collect()
+    assert {r.doc_id for r in pieces} <= set(range(30)) and sum(r.length for r in pieces if r.start == 0) > 0
