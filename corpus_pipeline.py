@@ -16,13 +16,15 @@ from sparkwright.llm.tables import documents, numbered, stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
-    return quality.score_quality(docs).where("accepted").select(docs.columns)
+    score = quality.quality_scorer(docs)
+    return docs.where(score(F.col("text")) >= quality.GOOD_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out repeated lines, and documents of which nothing else is left."""
-    rows = numbered(docs, "doc_id", "_row")
+    rows = numbered(docs, "doc_id", "_row").withColumnRenamed("dropped_lines", "_input_dropped_lines")
     cleaned = line_dedup.without_repeated_lines(rows, row_id="_row").where("dropped_lines = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    cleaned = cleaned.drop("dropped_lines").withColumnRenamed("_input_dropped_lines", "dropped_lines")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -37,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source's documents as often as its weight asks for; repeated documents become repeated rows."""
     rows = numbered(docs, "doc_id", "_row")
     sizes = stored(rows.select("_row", "doc_id", "source", mixing.word_count("text").alias("size")), "sizes")
-    taken = mixing.mix_sources(sizes).where("copies > 0").select("_row", "copies")
-    return mixing.repeated(rows.join(taken, "_row")).select(docs.columns)
+    taken = mixing.mix_sources(sizes).where("copies > 0").select("_row", F.col("copies").alias("_times"))
+    return mixing.repeated(rows.join(taken, "_row"), "_times").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
