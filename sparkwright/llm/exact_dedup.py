@@ -113,9 +113,9 @@ def exact_duplicates(documents: DataFrame, text: str = "text", row_id: str = "do
 
     groups = records.mapInArrow(merge_split, _RECORD).repartition("digest").mapInArrow(merge_bucket, _GROUP)
     return (
-        rows.withColumn("digest_", F.unhex(F.sha2(content, 256)))
-        .join(groups, F.col("digest_") == F.col("digest"))
+        rows.withColumn("_digest", F.unhex(F.sha2(content, 256)))
+        .join(groups.withColumnRenamed("digest", "_found"), F.col("_digest") == F.col("_found"))
         .withColumn("kept", F.col(row_id).eqNullSafe(F.col("keep_id")))
-        .withColumn("text_sha256", F.lower(F.hex("digest")))
-        .drop("digest", "digest_")
+        .withColumn("text_sha256", F.lower(F.hex("_found")))
+        .drop("_digest", "_found")
     )

@@ -36,8 +36,8 @@ def rows():
 
 def test_exact_duplicates(spark, rows):
     norm = {r[0]: re.sub(WHITE, " ", r[1] or "") for r in rows}
-    got = exact_dedup.exact_duplicates(spark.createDataFrame(rows, DOCS), table_bytes=500).collect()
-    assert len(got) == len(rows)
+    got = exact_dedup.exact_duplicates(spark.createDataFrame(rows, DOCS).withColumn("digest", F.lit("own")), table_bytes=500).collect()
+    assert len(got) == len(rows) and {r.digest for r in got} == {"own"}
     for r in got:
         same = [i for i, t in norm.items() if t == norm[r.doc_id]]
         assert (r.keep_id, r.group_size, r.kept) == (min(same), len(same), r.doc_id == min(same))
