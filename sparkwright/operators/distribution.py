@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -142,3 +145,46 @@ def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:
         F.col("n").cast("long"), F.when(~const, F.col("slope")).alias("slope"), F.when(~const, F.col("intercept")).alias("intercept"),
         F.when(~const, F.col("r2")).alias("r2"), se.alias("se_slope"),
     )
+
+
+#: Columns of the sums that one bootstrap draw keeps: weights, weighted moments, and the range of the x drawn.
+DRAW_SUMS = ("w", "wx", "wy", "wxx", "wxy")
+
+
+def trend_band(df: DataFrame, x: str, y: str, points: int = 100, draws: int = 2000, level: float = 0.95, seed: int = 0) -> DataFrame:
+    """The least-squares line of y on x at ``points`` even steps from min x to max x, with its bootstrap band.
+
+    Returns point, x, line, low and high. Every row gets a Poisson weight in each draw, which comes to drawing rows
+    with replacement, so one pass serves all draws and only sums leave a task. Equal points are counted first; a point
+    that occurs k times gets Poisson(k) weights. Weights follow from the point and the seed, not from the order of rows.
+    Draws with a constant x don't count. Rows with a null or NaN are left out; a constant x gives no rows.
+    """
+    schema = "point int, x double, line double, low double, high double"
+    known = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).where("not isnan(x) and not isnan(y) and x is not null and y is not null")
+    whole = known.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("mx"), F.avg("y").alias("my"), F.regr_slope("y", "x").alias("slope")).first()
+    if whole["lo"] == whole["hi"]:  # also when there are no rows
+        return df.sparkSession.createDataFrame([], schema)
+    mx, my, scale = whole["mx"], whole["my"], whole["hi"] - whole["lo"]
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, least, most = np.zeros((draws, len(DRAW_SUMS))), np.full(draws, np.inf), np.full(draws, -np.inf)
+        for batch in batches:
+            xs, ys, copies, keys = (column.to_numpy() for column in batch.columns)
+            for a in range(0, len(xs), 256):
+                u, v = (xs[a : a + 256] - mx) / scale, ys[a : a + 256] - my
+                weights = np.array([np.random.Generator(np.random.Philox(key=int(k) & (1 << 64) - 1)).poisson(c, draws) for k, c in zip(keys[a : a + 256], copies[a : a + 256])])
+                sums += weights.T @ np.stack([np.ones(len(u)), u, v, u * u, u * v], 1)
+                least = np.minimum(least, np.where(weights > 0, u[:, None], np.inf).min(0))
+                most = np.maximum(most, np.where(weights > 0, u[:, None], -np.inf).max(0))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(draws)), *map(pa.array, sums.T), pa.array(least), pa.array(most)], ["draw", *DRAW_SUMS, "least", "most"])
+
+    counted = known.groupBy("x", "y").agg(F.count(F.lit(1)).alias("copies")).withColumn("key", F.xxhash64("x", "y", F.lit(seed)))
+    sums = counted.mapInArrow(draw, "draw long, " + ", ".join(f"{c} double" for c in (*DRAW_SUMS, "least", "most")))
+    drawn = sums.groupBy("draw").agg(*[F.sum(c).alias(c) for c in DRAW_SUMS], F.min("least").alias("least"), F.max("most").alias("most"))
+    w, wx, wy, wxx, wxy = (drawn.where("least < most").select(*DRAW_SUMS).toPandas().to_numpy().T)  # a row for each draw
+    slopes = (wxy - wx * wy / w) / (wxx - wx * wx / w)
+    at = np.linspace(whole["lo"], whole["hi"], points)
+    heights = my + (wy / w)[:, None] + slopes[:, None] * ((at - mx) / scale - (wx / w)[:, None])
+    low, high = np.quantile(heights, [(1 - level) / 2, (1 + level) / 2], axis=0)
+    line = my + whole["slope"] * (at - mx)
+    return df.sparkSession.createDataFrame([(i, *map(float, row)) for i, row in enumerate(zip(at, line, low, high))], schema)

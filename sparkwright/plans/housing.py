@@ -128,9 +128,13 @@ FROM s
 """
 
 
+def _areas_and_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_housing(spark, data_dir).select(F.log1p(F.col(TARGET).cast("double")).alias("y"), "GrLivArea", "GarageArea")
+
+
 def living_area_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend lines of log sale price on living area and on garage area."""
-    df = read_housing(spark, data_dir).select(F.log1p(F.col(TARGET).cast("double")).alias("y"), "GrLivArea", "GarageArea")
+    df = _areas_and_price(spark, data_dir)
     parts = []
     for x in ("GrLivArea", "GarageArea"):
         parts.append(dist.trend_line(df.select("y", F.col(x).cast("double").alias("x")), "x", "y").select(
@@ -138,6 +142,13 @@ def living_area_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def living_area_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same trend lines as drawn: 100 points each, with the 95 % bootstrap band around the line."""
+    df = _areas_and_price(spark, data_dir)
+    living, garage = (dist.trend_band(df, x, "y").select(F.lit(x).alias("x_column"), "*") for x in ("GrLivArea", "GarageArea"))
+    return living.unionByName(garage)
+
+
 # --- linear models --------------------------------------------------------------------------------
 
 def model_frame(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from sparkwright.functions.hashing import unit_hash
+from sparkwright.operators.distribution import trend_band
 from sparkwright.plans import housing as hs
 from tests.sqlcheck import duck, rows_equal
 
@@ -158,3 +159,25 @@ def test_anderson_darling_with_a_far_outlier(spark):
     i = np.arange(1, n + 1)
     want = -n - np.sum((2 * i - 1) * lower + (2 * (n - i) + 1) * upper) / n
     assert math.isclose(got["statistic"], want, rel_tol=1e-6)
+
+
+def test_trend_band_matches_a_plain_bootstrap(spark, sf_dir):
+    got = hs.living_area_trend_band(spark, sf_dir).toPandas()
+    table = spark.read.parquet(f"{sf_dir}/housing_sales.parquet").select("GrLivArea", "GarageArea", "SalePrice").toPandas()
+    y, rng = np.log1p(table["SalePrice"].to_numpy(float)), np.random.default_rng(1)
+    for column in ("GrLivArea", "GarageArea"):
+        x, band = table[column].to_numpy(float), got[got["x_column"] == column].sort_values("point")
+        assert band["point"].tolist() == list(range(100))
+        np.testing.assert_allclose(band["x"], np.linspace(x.min(), x.max(), 100))
+        np.testing.assert_allclose(band["line"], np.polyval(np.polyfit(x, y, 1), band["x"]), rtol=1e-9)
+        lines = [np.polyval(np.polyfit(x[rows], y[rows], 1), band["x"]) for rows in rng.integers(0, len(x), (4000, len(x)))]
+        low, high = np.quantile(lines, [0.025, 0.975], axis=0)
+        for mine, true in ((band["low"], low), (band["high"], high)):
+            assert (np.abs(mine - true) / (high - low)).max() < 0.12
+
+
+def test_trend_band_ignores_row_order_and_constant_columns(spark):
+    rows = spark.range(60).selectExpr("cast(id % 20 as double) x", "cast(id * id % 17 as double) y", "1.0 same")
+    a, b = (trend_band(df, "x", "y", draws=200).toPandas().to_numpy() for df in (rows.coalesce(1), rows.orderBy("y").repartition(5)))
+    np.testing.assert_allclose(a, b, rtol=1e-9, atol=1e-9)
+    assert trend_band(rows, "same", "y").count() == trend_band(rows.where("x < 0"), "x", "y").count() == 0
