@@ -196,7 +196,39 @@ def test_page_text_with_ids_that_differ_between_pages(spark):
     pages = [(i, "http://h.example/", page.format(word[i], word[i + 20])) for i in range(20)]
     got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {i: "\n".join([f"All about {a}", b, f"{a} {b}", a]) for i, (a, b) in enumerate(zip(word, word[20:]))}
-    assert all(len(html_text.slots(html_text.Page(html).blocks)) == 4 for _, _, html in pages)  # headings share a place
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="entry-header"><h1>{0}</h1></div><p>{1}</p>',
+    '<h1>{0}</h1><h2 id="related-work">{1}</h2>',
+    '<h1>{0}</h1><section id="form-and-function"><p>{1}</p></section>',
+])
+def test_page_text_keeps_what_only_sounds_like_furniture(spark, page):
+    word, frame = made_up_words(6, 40), '<body><div class="site-header">Our paper</div><div class="shop-notice">Sale</div>{}<div class="comment-list">Me {}</div></body>'
+    pages = [(i, "http://h.example/", frame.format(page.format(word[i], word[i + 20]), i)) for i in range(20)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{word[i]}\n{word[i + 20]}" for i in range(20)}
+
+
+def test_tree_match_is_the_largest_in_order():
+    """Against a plain recursion over all ways to match the children in order."""
+    rng = np.random.default_rng(3)
+
+    def grown(depth):
+        node = html_text.Node("ab"[rng.integers(2)] if depth < 3 else "")
+        node.inside = [grown(depth - 1) for _ in range(rng.integers(4))] if depth else []
+        return node
+
+    def plain(a, b):
+        def rest(x, y):
+            if not x or not y:
+                return 0
+            return max(rest(x[1:], y), rest(x, y[1:]), (plain(x[0], y[0]) + rest(x[1:], y[1:])) if x[0].label == y[0].label else 0)
+        return 1 + rest(a.inside, b.inside)
+
+    for _ in range(50):
+        a, b = grown(3), grown(3)
+        assert html_text.tree_match(a, b)[0] == plain(a, b)
 
 
 def test_quality_and_toxicity_on_held_out_labels(spark, data_root):
