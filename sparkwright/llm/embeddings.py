@@ -10,6 +10,7 @@ can't reach the recall, as in very large groups of near vectors, all vectors are
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -225,8 +226,14 @@ def _graph(shards: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _recall(vectors: DataFrame, counted: DataFrame) -> float:
-    """Share of a vector's links that were found, on average over some AUDITED vectors; brute force against all vectors."""
-    asked = counted.join(vectors, "id").orderBy(F.xxhash64("id")).limit(AUDITED).toArrow()
+    """Share of a vector's links that were found, on average over all linked vectors; estimated by brute force.
+
+    Vectors with and without found links are sampled apart, AUDITED each, so that rare links are measured too.
+    """
+    some = F.col("n") > 0
+    size = {r["some"]: r["count"] for r in counted.groupBy(some.alias("some")).count().collect()}
+    samples = [counted.where(part).join(vectors, "id").orderBy(F.xxhash64("id")).limit(AUDITED) for part in (some, ~some)]
+    asked = samples[0].union(samples[1]).toArrow()
     x = unit_vectors(asked["vector"].combine_chunks())
     kind = T.StructType([T.StructField("at", T.IntegerType()), T.StructField("n", T.LongType())])
 
@@ -239,8 +246,24 @@ def _recall(vectors: DataFrame, counted: DataFrame) -> float:
     there = {r["at"]: r["n"] for r in vectors.select("vector", "copies").mapInArrow(count, kind).groupBy("at").agg(F.sum("n").alias("n")).collect()}
     found, copies = asked["n"].to_numpy(), asked["copies"].to_numpy()
     wanted = np.array([there[i] for i in range(len(found))]) - copies
-    linked = wanted > 0
-    return float((np.minimum(found, wanted)[linked] / wanted[linked]).mean()) if linked.any() else 1.0
+    with_links, without = found > 0, found == 0
+    met = size.get(True, 0) * float((np.minimum(found, wanted)[with_links] / np.maximum(wanted, 1)[with_links]).mean()) if with_links.any() else 0.0
+    missed = size.get(False, 0) * float((wanted[without] > 0).mean()) if without.any() else 0.0
+    return met / (size.get(True, 0) + missed) if size.get(True, 0) + missed else 1.0
+
+
+def vector_links(vectors: DataFrame, size: int) -> DataFrame:
+    """Links among distinct ``vectors`` (id, vector, copies) with ``size`` components each, as ``shard_links`` tells them."""
+    n = vectors.count()
+    sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= int(min(1, CENTRE_SAMPLE / n) * (1 << 30))).select("vector").toArrow()
+    sample = unit_vectors((sample if len(sample) else vectors.select("vector").limit(1).toArrow())["vector"].combine_chunks())
+    found = centres(sample, -(-n // SHARD_VECTORS))
+    for overlap in OVERLAPS:
+        shards = stored(_dealt(vectors, found, overlap), "shards")
+        links = stored(shard_links(shards, stored(_graph(shards, len(found)), "neighbour-graph"), len(found)), "vector-links")
+        if overlap >= len(found) or _recall(vectors, links.groupBy("id").agg(F.sum("n").alias("n"))) >= LEAST_RECALL:
+            return links
+    return stored(all_links(vectors, -(-n * size // BLOCK_NUMBERS)), "vector-links")
 
 
 def near_vectors(embeddings: DataFrame, vector: str = "embedding", row_id: str = "vec_id") -> DataFrame:
@@ -248,31 +271,19 @@ def near_vectors(embeddings: DataFrame, vector: str = "embedding", row_id: str =
 
     Returns per row ``row_id``, n_links (other rows linked directly), component_id (smallest id reachable, itself
     included) and kept (whether the row has that id). Vectors that are null, empty or zero, or hold null or
-    non-finite components, are linked with nothing, and so are those of another length than most have. An empty
-    table gives an empty result.
+    non-finite components, are linked with nothing. Vectors of different lengths are never linked; each length that
+    occurs has a search of its own. An empty table gives an empty result.
     """
     rows = embeddings.select(F.col(row_id).cast("long").alias("row"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     fit = rows.where(finite & F.exists("vector", lambda v: v != 0))
-    size = fit.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    vectors = stored(fit.groupBy("vector").agg(F.min("row").alias("id"), F.count(F.lit(1)).alias("copies")).select("id", "vector", "copies"), "vectors")
     unlinked = F.lit(0).cast("long")
-    if size is None:
+    sizes = [r["n"] for r in vectors.select(F.size("vector").alias("n")).distinct().orderBy("n").collect()]  # an embedding model has one
+    if not sizes:
         return rows.select(F.col("row").alias(row_id), unlinked.alias("n_links"), F.col("row").alias("component_id"), F.lit(True).alias("kept"))
-    fit = fit.where(F.size("vector") == size["n"])
-    vectors = stored(fit.groupBy("vector").agg(F.min("row").alias("id"), F.count(F.lit(1)).alias("copies")).select("id", "vector", "copies"), "vectors")
-    n = vectors.count()
-    sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= int(min(1, CENTRE_SAMPLE / n) * (1 << 30))).select("vector").toArrow()
-    sample = unit_vectors((sample if len(sample) else vectors.select("vector").limit(1).toArrow())["vector"].combine_chunks())
-    found = centres(sample, -(-n // SHARD_VECTORS))
-    for overlap in OVERLAPS:
-        shards = stored(_dealt(vectors, found, overlap), "shards")
-        links = stored(shard_links(shards, stored(_graph(shards, len(found)), "neighbour-graph"), len(found)), "vector-links")
-        counted = links.groupBy("id").agg(F.sum("n").alias("n"))
-        if overlap >= len(found) or _recall(vectors, counted) >= LEAST_RECALL:
-            break
-    else:
-        links = stored(all_links(vectors, -(-n * size["n"] // BLOCK_NUMBERS)), "vector-links")
-        counted = links.groupBy("id").agg(F.sum("n").alias("n"))
+    links = reduce(DataFrame.union, [vector_links(vectors.where(F.size("vector") == n), n) for n in sizes])
+    counted = links.groupBy("id").agg(F.sum("n").alias("n"))
     groups = components(links.where("id <> to").select("id", "to"))
     classes = vectors.join(counted, "id").join(groups, "id", "left")
     classes = classes.select("vector", (F.col("n") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))

@@ -170,6 +170,24 @@ def test_near_vectors_linked_through_others(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 3: (2, 1), 4: (2, 1), 2: (1, 1)}
 
 
+def test_near_vectors_of_several_lengths(spark):
+    rows = [(i, [1.0, i / 100]) for i in range(1, 6)] + [(i, [1.0, 0.0, i / 100]) for i in range(6, 9)] + [(9, [2.0]), (10, [0.0, 1.0])]
+    got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    want = {i: (4, 1) for i in range(1, 6)} | {i: (2, 6) for i in range(6, 9)} | {9: (0, 9), 10: (0, 10)}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want
+
+
+def test_recall_audit_measures_rare_links(spark):
+    # 3,000 made-up vectors in random directions and four equal pairs, whose links a search has found or lost.
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 32))
+    x[1:8:2] = x[0:8:2] * 1.01 + 0.001
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "id long, vector array<double>, copies long")
+    found = vectors.select("id", F.when(F.col("id") < 8, 1).otherwise(0).cast("long").alias("n"))
+    assert embeddings._recall(vectors, found) == 1
+    assert embeddings._recall(vectors.where("id < 100"), found.where("id < 100").withColumn("n", F.when(F.col("id") < 4, F.col("n")).otherwise(0).cast("long"))) == 0.5
+
+
 def test_page_text(spark):
     page = ("<html><head><title>t</title><script>var x='</p>';</script></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div>"
             "<article><h1>Head {0}</h1><p>One &amp; <b>two</b><br>three {0}<p>Last  line<div class=\"comments\"><p>Me too</p></div></article><footer>(c)</footer>")
