@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.operators.ordering import with_running_total
+from sparkwright.session import run_dir
+from sparkwright.sources.files import stored_table
 
 
 def column_drift(old: DataFrame, new: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +29,9 @@ def column_drift(old: DataFrame, new: DataFrame, ids: Sequence[str] = ()) -> Dat
         counts = df.select(F.inline(cells)).groupBy("column_name", known).agg(F.count(F.lit(1)).alias("n"))
         return counts.select("column_name", "v", *[(F.col("n") if is_new == k else F.lit(0).cast("long")).alias(f"n{k}") for k in (0, 1)])
 
-    counts = values(old, 0).union(values(new, 1)).groupBy("column_name", "v").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    spark = old.sparkSession
+    found = values(old, 0).union(values(new, 1)).groupBy("column_name", "v").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    counts = stored_table(spark, run_dir(spark, "value-counts"), lambda: found)  # several steps below read it
     there = F.col("v").isNotNull()
     totals = counts.groupBy("column_name").agg(
         *[F.sum(f"n{k}").alias(f"rows{k}") for k in (0, 1)],
