@@ -78,6 +78,39 @@ def test_near_duplicates(spark, rows, block, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_similar_pairs_among_many_documents_that_share_a_passage(spark, monkeypatch):
+    """Made-up texts: a shared passage makes all of them 0.72 alike, just too little; 20 pairs are 0.8 alike or more."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)
+    monkeypatch.setattr(near_dedup, "SMALL_NODE", 10)
+    passage, texts = made_up_words(1, 160), []
+    for k in range(300):
+        texts.append(passage + made_up_words(1000 + k, 30))
+    for k in range(20):
+        near = list(texts[k])
+        near[-1 - k :] = made_up_words(5000 + k, k + 1)
+        texts.append(near)
+    table = [(i, " ".join(t), None, 0, None) for i, t in enumerate(texts)]
+    sets = shingle_sets(table)
+    want = closed(list(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
+    got = near_dedup.near_duplicates(spark.createDataFrame(table, DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
+@pytest.mark.parametrize("shared", [0.6, 0.8, 0.857, 0.9])
+def test_linked_sets_share_a_rare_key(shared):
+    rng = np.random.default_rng(int(shared * 1000))
+    frequency = rng.integers(0, 60, near_dedup.BUCKETS).astype(np.uint8)
+    for _ in range(300):
+        n = int(rng.integers(1, 200))
+        words = rng.integers(0, 1 << 63, 2 * n + 60).astype(np.uint64)
+        common = int(np.ceil(shared * n))
+        a, b = np.sort(words[:n]), np.sort(np.concatenate([words[:common], words[n : n + int(rng.integers(0, n // 3 + 1))]]))
+        both = len(np.intersect1d(a, b))
+        if 100 * both >= 75 * (len(a) + len(b) - both):
+            keys = [near_dedup.rare_keys(x, frequency) >> np.uint64(2) for x in (a, b)]
+            assert len(np.intersect1d(*keys))
+
+
 def test_repeated_lines(spark):
     base = made_up_words(7, 20)
     changed, longer, two = list(base), base[:4] + ["extra"] + base[4:], list(base)
