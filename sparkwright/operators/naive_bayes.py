@@ -23,6 +23,13 @@ def nb_counts(docs: DataFrame) -> DataFrame:
     )
 
 
+def nb_priors(docs: DataFrame) -> DataFrame:
+    """Log prior of every label, from the number of its documents."""
+    labels = docs.groupBy("variant", "label").agg(F.count(F.lit(1)).alias("_label_docs"))
+    totals = labels.groupBy("variant").agg(F.sum("_label_docs").alias("_docs"))
+    return labels.join(totals, "variant").select("variant", "label", F.log(F.col("_label_docs") / F.col("_docs")).alias("log_prior"))
+
+
 def nb_model(docs: DataFrame, counts: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Log prior per label and log likelihood of every vocabulary token under every label.
 
@@ -30,12 +37,9 @@ def nb_model(docs: DataFrame, counts: DataFrame, smoothing: float = 1.0) -> Data
     tokens; in the vocabulary but unseen under the label: -ln V. The label list is small, so it
     is broadcast against the vocabulary.
     """
-    labels = docs.groupBy("variant", "label").agg(F.count(F.lit(1)).alias("label_docs"))
-    totals = docs.groupBy("variant").agg(F.count(F.lit(1)).alias("_docs"))
-    labels = labels.join(totals, "variant").withColumn("log_prior", F.log(F.col("label_docs") / F.col("_docs")))
     vocab = counts.select("variant", "token").distinct()
     v_size = vocab.groupBy("variant").agg(F.count(F.lit(1)).alias("_V"))
-    grid = vocab.join(F.broadcast(labels.select("variant", "label", "log_prior")), "variant").join(v_size, "variant")
+    grid = vocab.join(F.broadcast(nb_priors(docs)), "variant").join(v_size, "variant")
     seen = counts.select("variant", "label", "token", "n", "label_tokens", "label_distinct")
     out = grid.join(seen, ["variant", "label", "token"], "left")
     ll = F.when(
@@ -45,8 +49,8 @@ def nb_model(docs: DataFrame, counts: DataFrame, smoothing: float = 1.0) -> Data
     return out.select("variant", "label", "token", "log_prior", ll.alias("log_likelihood"))
 
 
-def nb_predict(model: DataFrame, docs: DataFrame) -> DataFrame:
-    """docs: (variant, doc_id, tokens). The label maximising log prior + sum of token log likelihoods.
+def nb_predict(model: DataFrame, priors: DataFrame, docs: DataFrame) -> DataFrame:
+    """docs: (variant, doc_id, tokens); priors as from ``nb_priors``. The label maximising log prior + sum of token log likelihoods.
 
     Tokens outside the vocabulary are skipped; a document without known tokens gets the
     label with the largest prior. Ties go to the label first in byte order.
@@ -55,7 +59,6 @@ def nb_predict(model: DataFrame, docs: DataFrame) -> DataFrame:
     sums = occ.join(model.select("variant", "token", "label", "log_likelihood"), ["variant", "token"]).groupBy(
         "variant", "doc_id", "label"
     ).agg(F.sum("log_likelihood").alias("_ll"))
-    priors = model.select("variant", "label", "log_prior").distinct()
     every = docs.select("variant", "doc_id").join(F.broadcast(priors), "variant")
     scored = every.join(sums, ["variant", "doc_id", "label"], "left").withColumn(
         "score", F.col("log_prior") + F.coalesce(F.col("_ll"), F.lit(0.0))

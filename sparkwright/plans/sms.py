@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.hashing import unit_hash
 from sparkwright.functions.text import ENGLISH_STOP_WORDS, normalize_text, remove_stop_words, tokenize
-from sparkwright.operators.naive_bayes import nb_counts, nb_model, nb_predict
+from sparkwright.operators.naive_bayes import nb_counts, nb_model, nb_predict, nb_priors
 from sparkwright.sources.tables import read_table
 
 TEST_FRACTION = 0.33
@@ -132,7 +132,7 @@ def sms_nb_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, _, model = _fit(spark, data_dir)
     test = docs.where(F.col("part") == "test")
-    pred = nb_predict(model, test)
+    pred = nb_predict(model, nb_priors(docs.where(F.col("part") == "train")), test)
     return test.select("variant", "doc_id", F.col("label").alias("true_label")).join(pred, ["variant", "doc_id"]).select(
         "variant", F.col("doc_id").alias("msg_id"), "true_label", "predicted_label"
     )

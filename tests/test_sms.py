@@ -7,7 +7,7 @@ import unicodedata
 import pytest
 
 from sparkwright.functions.text import normalize_text, tokenize
-from sparkwright.operators.naive_bayes import nb_counts, nb_model, nb_predict
+from sparkwright.operators.naive_bayes import nb_counts, nb_model, nb_predict, nb_priors
 from sparkwright.plans import sms
 from tests.sqlcheck import rows_equal
 
@@ -63,4 +63,4 @@ def test_hand_worked_model(spark):
     assert math.isclose(model[("ham", "c")], -math.log(3))
     assert math.isclose(model[("spam", "b")], math.log(1 / 2))
     test = spark.createDataFrame([("all", 9, ["a", "c", "z"])], "variant string, doc_id long, tokens array<string>")
-    assert nb_predict(nb_model(docs, nb_counts(docs)), test).first()["predicted_label"] == "ham"
+    assert nb_predict(nb_model(docs, nb_counts(docs)), nb_priors(docs), test).first()["predicted_label"] == "ham"
