@@ -17,8 +17,3 @@ def unit_hash(id_col: Column | str, seed: int | str = 0) -> Column:
     c = F.col(id_col) if isinstance(id_col, str) else id_col
     digest = F.md5(F.concat(F.lit(f"{seed}:"), c.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(_TWO_32)
-
-
-def unit_hash_sql(expr: str, seed: int | str = 0) -> str:
-    """The same number as a DuckDB expression, for SQL written beside the queries."""
-    return f"(('0x' || substr(md5('{seed}:' || CAST({expr} AS VARCHAR)), 1, 8))::UBIGINT / 4294967296.0)"

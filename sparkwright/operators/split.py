@@ -21,11 +21,6 @@ def positive_groups(df: DataFrame, group: str, label: str) -> DataFrame:
     return df.where(F.col(label) == 1).select(group).distinct()
 
 
-def keep_positive_groups(df: DataFrame, group: str, label: str) -> DataFrame:
-    """Every row of the groups that contain a positive label (a left-semi join; ids never collected)."""
-    return df.join(positive_groups(df, group, label), group, "left_semi")
-
-
 def contiguous_folds(
     df: DataFrame, order_col: str, k: int, strata: Sequence[str] = (), out: str = "fold"
 ) -> DataFrame:
