@@ -5,36 +5,29 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sparkwright.operators.ordering import with_position
 from sparkwright.plans.search_features import HOTEL_FEATURES
 from sparkwright.session import run_dir
-from sparkwright.sources.ranking_text import read_ranking_text, with_ranking_line, write_ranking_text
+from sparkwright.sources.ranking_text import read_ranking_text, write_ranking_text
 from sparkwright.sources.tables import read_search_log
 
 LINE_ORDER = ("srch_id", "prop_id", "position")
 
 
-def export_training_text(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    train = read_search_log(spark, data_dir, "train")
-    path = os.path.join(out_dir, "ranking_text")
-    write_ranking_text(train, path, "click_bool", "srch_id", HOTEL_FEATURES, LINE_ORDER)
-    return path
+def export_training_text(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the training log as ranking text; returns its numbered lines."""
+    return write_ranking_text(read_search_log(spark, data_dir, "train"), path, "click_bool", "srch_id", HOTEL_FEATURES, LINE_ORDER)
 
 
 def ranking_libsvm_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the training log as ranking text (click label, search id, the seven hotel features) and return its lines."""
     out_dir = out_dir or run_dir(spark, "ranking_text")
-    export_training_text(spark, data_dir, out_dir)
-    train = read_search_log(spark, data_dir, "train")
-    lines = with_ranking_line(train, "click_bool", "srch_id", HOTEL_FEATURES).select(*LINE_ORDER, "line")
-    numbered = with_position(lines, list(LINE_ORDER), out="line_no")
-    return numbered.select(F.col("line_no").cast("long"), "srch_id", "line")
+    return export_training_text(spark, data_dir, os.path.join(out_dir, "ranking_text")).select("line_no", "srch_id", "line")
 
 
 def ranking_libsvm_read(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the training log, then read the text back into (line_no, label, qid, features)."""
     out_dir = out_dir or run_dir(spark, "ranking_text")
-    path = export_training_text(spark, data_dir, out_dir)
+    path = os.path.join(out_dir, "ranking_text")
+    export_training_text(spark, data_dir, path)
     return read_ranking_text(spark, path, len(HOTEL_FEATURES))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.plans import ranking_text as rt
 from sparkwright.plans.search_features import HOTEL_FEATURES
-from sparkwright.sources.ranking_text import with_plain_number
+from sparkwright.sources.ranking_text import read_ranking_text, with_plain_number, write_ranking_text
 
 
 def test_plain_number(spark):
@@ -46,3 +46,14 @@ def test_round_trip(spark, sf_dir):
         assert s["click_bool"] == g["label"]
         want = [0.0 if s[f] is None else s[f] for f in HOTEL_FEATURES]
         assert np.allclose(g["features"], want, rtol=1e-15)
+
+
+def test_line_numbers_follow_the_text(spark, tmp_path):
+    # Made-up rows: numbers of each form, in no order, over several files.
+    values = [4.0, 0.1, -2.5, 1e-7, 1e20, 0.12345678901234566, 0.0, None]
+    df = spark.createDataFrame([(i % 2, (i * 37) % 400, values[i % 8]) for i in range(400)], "label int, g long, v double").repartition(5)
+    lines = write_ranking_text(df, str(tmp_path / "text"), "label", "g", ["v"], ["g"])
+    said = ["4", "0.1", "-2.5", "0.0000001", "100000000000000000000", "0.1234567890123457", None, None]
+    want = [(n, g, f"{i % 2} qid:{g}" + (f" 0:{said[i % 8]}" if said[i % 8] else "")) for n, (g, i) in enumerate(sorted(((i * 37) % 400, i) for i in range(400)))]
+    assert sorted((r["line_no"], r["g"], r["line"]) for r in lines.collect()) == want
+    assert [(r["line_no"], r["qid"]) for r in read_ranking_text(spark, str(tmp_path / "text"), 1).orderBy("line_no").collect()] == [(n, n) for n in range(400)]
