@@ -33,3 +33,9 @@ def test_neighbours_of_a_far_query(spark):
     got = nearest_neighbours(query, points, ["x", "y"], 3).select("qid", "cid").collect()
     assert sorted(r["cid"] for r in got if r["qid"] == 2) == [49, 50, 51]
     assert len([r for r in got if r["qid"] == 1]) == 3
+
+
+def test_clean_job_stores_each_row_once(spark, small_dir, tmp_path):
+    out = sf.search_log_clean_job(spark, small_dir, str(tmp_path / "job"))
+    tables = [spark.read.parquet(str(folder)) for folder in (tmp_path / "job").iterdir()]
+    assert sum(t.count() for t in tables if "price_usd" in t.columns) == out.count()
