@@ -1,7 +1,9 @@
 """Search-log reports against their SQL statements at sf0.01."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from sparkwright.operators.profile import column_summary
 from sparkwright.plans import search_reports as sr
 from tests.sqlcheck import rows_equal
 
@@ -46,3 +48,17 @@ def test_exploration_report(spark, sf_dir):
     size = {r["item"]: r["value"] for r in out if r["section"] == "size"}
     per = sum(r["value"] for r in out if r["section"] == "bookings_per_search")
     assert per == size["searches"]
+
+
+def test_summary_reads_each_row_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def passed_on(x: float) -> float:
+        read.add(1)
+        return x
+
+    values = spark.range(1000).select(F.udf(passed_on, "double").asNondeterministic()((F.col("id") % 7).cast("double")).alias("x"), (F.col("id") % 2).alias("half"))
+    got = {r["group_label"]: r for r in column_summary(values, ["x"], F.array(F.lit("all"), F.col("half").cast("string"))).collect()}
+    assert read.value == 1000
+    assert [got[g]["count"] for g in ("all", "0", "1")] == [1000, 500, 500]
+    assert (got["all"]["q1"], got["all"]["median"], got["all"]["q3"]) == (1.0, 3.0, 5.0)
