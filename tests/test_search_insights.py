@@ -1,11 +1,23 @@
 """Drift, alternatives, position-adjusted rates and competitors, against SQL and small cases made up for the test."""
 
 import pytest
+from pyspark.accumulators import AccumulatorParam
+from pyspark.sql import functions as F
 
+from sparkwright.operators import drift
 from sparkwright.operators.drift import column_drift
 from sparkwright.plans import search_insights as si
 from tests.sqlcheck import rows_equal
 
+
+class ListParam(AccumulatorParam):
+    def zero(self, value):
+        return []
+
+    def addInPlace(self, a, b):
+        return a + b
+
+
 CASES = [
     (si.search_log_drift_check, si.SEARCH_LOG_DRIFT_CHECK_SQL),
     (si.hotel_alternatives, si.HOTEL_ALTERNATIVES_SQL),
@@ -37,3 +49,27 @@ def test_alternatives_by_hand(spark, tmp_path):
     clicks.write.parquet(str(tmp_path / "search_log_train.parquet"))
     got = [(r.alternative_id, r.similarity) for r in si.hotel_alternatives(spark, str(tmp_path)).where("prop_id = 1").orderBy("rank").collect()]
     assert got == [(2, 2 / 3), (3, 1 / 3)]
+
+
+def test_drift_sorts_equal_parts(spark, monkeypatch):
+    # Made-up columns: nearly all values belong to one of them, so that it has to be cut into several parts.
+    rows = spark.range(40_000).select(F.col("id").cast("double").alias("many"), (F.col("id") % 2).cast("double").alias("few"))
+    sizes, add = spark.sparkContext.accumulator([], ListParam()), drift._running_totals
+
+    def sized(batches):
+        held = list(batches)
+        sizes.add([sum(len(b) for b in held)])
+        return add(iter(held))
+
+    monkeypatch.setattr(drift, "_running_totals", sized)
+    with_parts = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "200"}
+    kept = {k: spark.conf.get(k) for k in with_parts}
+    for k, v in with_parts.items():
+        spark.conf.set(k, v)
+    try:
+        got = {r["column_name"]: r["shift"] for r in column_drift(rows, rows.where("many < 10000")).collect()}
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert got == {"many": pytest.approx(0.75), "few": 0.0}
+    assert sum(sizes.value) == 40_002 and max(sizes.value) < 500
