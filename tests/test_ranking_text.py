@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.plans import ranking_text as rt
 from sparkwright.plans.search_features import HOTEL_FEATURES
+from sparkwright.sources import ranking_text
 from sparkwright.sources.ranking_text import read_ranking_text, with_plain_number, write_ranking_text
 
 
@@ -57,3 +58,19 @@ def test_line_numbers_follow_the_text(spark, tmp_path):
     want = [(n, g, f"{i % 2} qid:{g}" + (f" 0:{said[i % 8]}" if said[i % 8] else "")) for n, (g, i) in enumerate(sorted(((i * 37) % 400, i) for i in range(400)))]
     assert sorted((r["line_no"], r["g"], r["line"]) for r in lines.collect()) == want
     assert [(r["line_no"], r["qid"]) for r in read_ranking_text(spark, str(tmp_path / "text"), 1).orderBy("line_no").collect()] == [(n, n) for n in range(400)]
+
+
+def test_numbers_are_formatted_once(spark, tmp_path, monkeypatch):
+    formatted = spark.sparkContext.accumulator(0)
+
+    def counting(digits):
+        def number(v: float) -> str:
+            formatted.add(1)
+            return str(v)
+
+        return F.udf(number, "string")
+
+    monkeypatch.setattr(ranking_text, "_plain_number", counting)
+    rows = spark.range(1, 1001).select(F.col("id").alias("g"), F.lit(1).alias("label"), F.col("id").cast("double").alias("x"))
+    ranking_text.write_ranking_text(rows, str(tmp_path / "text"), "label", "g", ["x"], ["g"])
+    assert formatted.value == 1000
