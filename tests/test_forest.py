@@ -1,7 +1,12 @@
 """Forests on counted rows: hand cases with more rows than a table could hold."""
 
+import uuid
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from sparkwright.functions.hashing import hash_on
 from sparkwright.operators.forest import grow_forest
 
 
@@ -20,3 +25,37 @@ def test_each_key_has_its_own_forest(spark):
     rows = [(k, a, 10, 10 * (a ^ k)) for k in (0, 1) for a in (0, 1)]
     out = grow_forest(spark.createDataFrame(rows, "k int, a int, n long, positive long"), ["a"], ["k"], n_trees=5).predictions().collect()
     assert {(r["k"], int(r["x"][0])): r["prediction"] for r in out} == {(0, 0): 0, (0, 1): 1, (1, 0): 1, (1, 1): 0}
+
+
+def _many_cells(spark):
+    """Made-up cells of four features with labels that no shallow tree can tell apart."""
+    rng = np.random.default_rng(5)
+    rows = [(k, *(int(v) for v in x), int(n), int(n * p)) for k in (1, 2) for x, n, p in zip(rng.integers(0, 7, (150, 4)), rng.integers(0, 9, 150), rng.random(150))]
+    return spark.createDataFrame(rows, "k int, a int, b int, c int, d int, n long, positive long")
+
+
+@pytest.mark.parametrize("extremely_random", [False, True])
+def test_small_nodes_get_the_same_splits_in_one_task(spark, extremely_random):
+    def parts(few_cells):
+        forest = grow_forest(_many_cells(spark), ["a", "b", "c", "d"], ["k"], n_trees=3, per_split=2, extremely_random=extremely_random, max_depth=7, few_cells=few_cells)
+        key = lambda r: tuple((v is None, v or 0) for v in r)
+        return sorted(((r["k"], r["tree"], r["feature"], r["gain"], r["share"], *(r["x"] or [])) for r in forest.parts.collect()), key=key)
+
+    by_level = parts(0)
+    assert len(by_level) > 900 and parts(40) == by_level and parts(10_000) == by_level
+
+
+def test_deep_trees_need_few_jobs(spark):
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "forest")
+    cells = _many_cells(spark)
+    grow_forest(cells, ["a", "b", "c", "d"], ["k"], n_trees=3).predictions().collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) <= 20
+
+
+def test_hash_goes_on_from_the_columns_before(spark):
+    rows = [(i * 7919 - 5, (-1) ** i * i * 10**15, i) for i in range(50)]
+    got = spark.createDataFrame(rows, "a int, b long, c int").select("*", F.xxhash64("a").alias("h"), F.xxhash64("a", "b", "c").alias("all")).toPandas()
+    assert (hash_on(hash_on(got["h"].to_numpy(), got["b"].to_numpy()), got["c"].to_numpy()) == got["all"]).all()
