@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -336,3 +337,16 @@ def test_pipeline_keeps_columns_of_any_name(spark, tmp_path):
     spark.createDataFrame(rows, kinds).write.parquet(f"{tmp_path}/documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("sequence_id", "offset").collect()
     assert {r.doc_id for r in pieces} <= set(range(30)) and sum(r.length for r in pieces if r.start == 0) > 0
+
+
+def test_packing_sends_few_texts_at_a_time(spark):
+    def batch_sizes(batches):
+        for b in batches:
+            size = np.array([len(b)], "<u4").tobytes()
+            yield pa.RecordBatch.from_arrays([b["id"], b["id"], pa.array([1] * len(b)), pa.array([size] * len(b))], ["_row", "doc_id", "doc_tokens", "ids"])
+
+    usual = spark.conf.get(packing.BATCH_CONF)
+    tokens = spark.range(0, 3000, 1, 1).mapInArrow(batch_sizes, "_row long, doc_id long, doc_tokens long, ids binary")
+    sizes = [int.from_bytes(r["ids"], "little") for r in packing.pack(tokens).collect()]
+    assert len(sizes) == 3000 and max(sizes) <= packing.TEXTS_AT_ONCE
+    assert spark.conf.get(packing.BATCH_CONF) == usual
